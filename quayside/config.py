@@ -18,6 +18,17 @@ def allow_legacy_charsets(spark: SparkSession) -> None:
     spark.conf.set(LEGACY_CHARSETS, "true")
 
 
+def keep_csv_field_counts(spark: SparkSession) -> None:
+    """Make CSV scans check every line's field count even when few columns are used.
+
+    With CSV column pruning Spark parses only the fields a query needs and no
+    longer notices lines with too many or too few fields, so malformed lines
+    would pass as good ones.  Like the charset flag this is read when the scan
+    runs, so it stays off for the session.
+    """
+    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

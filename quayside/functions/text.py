@@ -151,3 +151,13 @@ def glob_regex(glob: str) -> str:
         else:
             out.append(ch)
     return "(?s)^" + "".join(out) + "$"
+
+
+def exact_mean(value: ColumnOrName) -> Column:
+    """Mean of a decimal column as a double, from the exact sum and count.
+
+    ``avg`` on decimals rounds to a few more decimals than the input before the
+    result becomes a double; dividing the exact sum keeps 14 decimals.
+    """
+    value = _col(value)
+    return (F.sum(value) / F.count(value)).cast("double")

@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.config import read_table
-from quayside.functions.text import base_name, has_extension, name_date, name_prefix, to_decimal, wall_clock
+from quayside.functions.text import (
+    base_name,
+    exact_mean,
+    has_extension,
+    name_date,
+    name_prefix,
+    to_decimal,
+    wall_clock,
+)
 from quayside.operators import setops
 from quayside.plans import checks
 
@@ -222,7 +230,7 @@ def supplier_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n_lines"),
             F.count("v").alias("n_values"),
-            F.avg("v").cast("double").alias("avg_value"),
+            exact_mean("v").alias("avg_value"),
             F.max("v").alias("max_value"),
         )
     )

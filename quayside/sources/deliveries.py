@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.config import allow_legacy_charsets
+from quayside.config import allow_legacy_charsets, keep_csv_field_counts
 
 # Up to this many named files the driver lists them itself, which takes a
 # fraction of a second per thousand files; above it Spark's distributed
@@ -123,6 +123,7 @@ def read_delivery_files(
     """
     columns = tuple(columns)
     allow_legacy_charsets(spark)
+    keep_csv_field_counts(spark)
     schema = _schema(columns, corrupt_column)
     options = _csv_options(corrupt_column)
     visible = [p for p in paths if not is_hidden_path(p)]
