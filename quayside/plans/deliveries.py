@@ -368,3 +368,60 @@ SELECT prefix, month, count(*)::BIGINT AS n_files, count(*) FILTER (WHERE all_pa
        (count(*) FILTER (WHERE all_passed))::DOUBLE / count(*) AS pass_rate
 FROM f GROUP BY 1, 2
 """
+
+
+def file_inventory(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The data files directly inside one batch folder, from the listing.
+
+    Without ``folder`` the folder of the first listed path (in path order) is used.
+    """
+    from quayside.sources.listing import files_in_folder
+
+    (listing,) = _tables(spark, data_dir, "delivery_files")
+    if folder is None:
+        folder = listing.agg(F.min("file_path").alias("p")).select(
+            F.regexp_extract("p", r"^(.*)/[^/]*$", 1).alias("f")
+        ).first()["f"]
+    return files_in_folder(listing, folder)
+
+
+def file_find(
+    spark: SparkSession, data_dir: str, root: str = "/warehouse/raw/measure", glob: str = "*.csv"
+) -> DataFrame:
+    """Data files at any depth under ``root`` whose name matches ``glob``, from the listing."""
+    from quayside.sources.listing import find_in_listing
+
+    (listing,) = _tables(spark, data_dir, "delivery_files")
+    return find_in_listing(listing, root, glob)
+
+
+FILE_FIND_SQL = """
+SELECT file_path, file_name, size_bytes, modified_at FROM delivery_files
+WHERE starts_with(file_path, '/warehouse/raw/measure/') AND file_name GLOB '*.csv' AND size_bytes > 0
+  AND NOT starts_with(file_name, '_') AND NOT starts_with(file_name, '.')
+"""
+
+FILE_INVENTORY_SQL = """
+WITH f AS (SELECT regexp_extract(min(file_path), '^(.*)/[^/]*$', 1) AS folder FROM delivery_files)
+SELECT file_path, file_name, size_bytes, modified_at FROM delivery_files
+WHERE folder = (SELECT folder FROM f) AND size_bytes > 0
+  AND NOT starts_with(file_name, '_') AND NOT starts_with(file_name, '.')
+"""
+
+
+def cached_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Several checks over one cached copy of the lines.
+
+    The lines are cached once; the format, constant and group-size counts
+    and the sample-number verdict all read that copy, not the source again.
+    Returns one row per listed file with the counts of each check.
+    """
+    listing, rows, suppliers, expected = _tables(
+        spark, data_dir, "delivery_files", "measure_rows", "suppliers", "expected_values"
+    )
+    lines = rows.cache()
+    rules = checks.file_rule_table(listing, checks.file_line_counts(lines, suppliers, expected))
+    values = checks.value_set_check(listing, lines, expected)
+    return rules.select(
+        "file_path", "n_lines", "format_violations", "constant_violations", "group_size_violations"
+    ).join(values.select("file_path", "matched"), "file_path", "left")
