@@ -256,13 +256,17 @@ FROM content_posts
 def lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each post, the author of the post just before it in its thread."""
     posts = _posts(spark, data_dir).select("topic_info_id", "content_info_id", "ym", "post_time", "poster_id")
-    out = number_and_neighbours(posts, ["topic_info_id"], _time_order(), row_number=None, lag={"poster_id": "prev_poster_id"})
+    # Rows tied on time, id and month are ordered by author too, so the answer
+    # does not depend on the order in which ties happen to arrive.
+    order = [*_time_order(), F.col("poster_id").asc_nulls_first()]
+    out = number_and_neighbours(posts, ["topic_info_id"], order, row_number=None, lag={"poster_id": "prev_poster_id"})
     return out.select("topic_info_id", "content_info_id", "ym", "prev_poster_id")
 
 
 LAG_SQL = """
 SELECT topic_info_id, content_info_id, ym,
-       lag(poster_id) OVER (PARTITION BY topic_info_id ORDER BY post_time, content_info_id, ym NULLS FIRST) AS prev_poster_id
+       lag(poster_id) OVER (PARTITION BY topic_info_id
+                            ORDER BY post_time, content_info_id, ym NULLS FIRST, poster_id NULLS FIRST) AS prev_poster_id
 FROM content_posts
 """
 
