@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 LEGACY_CHARSETS = "spark.sql.legacy.javaCharsets"
+_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+# Up to this many paths or folders to list, the driver lists them itself.  A
+# distributed listing job runs one task per path, which costs far more than
+# listing them directly (66 s against 7 s for 924 files in our runs); for
+# larger numbers Spark's own threshold applies again.
+DRIVER_LISTING_LIMIT = 50_000
 
 
 def allow_legacy_charsets(spark: SparkSession) -> None:
@@ -29,6 +37,31 @@ def keep_csv_field_counts(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
 
 
+@contextmanager
+def driver_listing(spark: SparkSession, limit: int = DRIVER_LISTING_LIMIT) -> Iterator[None]:
+    """List files on the driver while a file-based DataFrame is created.
+
+    File sources list their paths when the DataFrame is created, so the
+    setting only needs to hold during that call; it is restored afterwards.
+    """
+    before = spark.conf.get(_LISTING_THRESHOLD, None)
+    spark.conf.set(_LISTING_THRESHOLD, str(limit))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_LISTING_THRESHOLD)
+        else:
+            spark.conf.set(_LISTING_THRESHOLD, before)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a Parquet folder (partitioned or not), listing it on the driver."""
+    with driver_listing(spark):
+        reader = spark.read.schema(schema) if schema else spark.read
+        return reader.parquet(path)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.config import read_parquet
+
 DATA_COLUMNS = (
     "content_info_id",
     "content_platform_id",
@@ -100,7 +102,7 @@ def backfill(source: DataFrame, target: str, start_ym: str, end_ym: str, loaded_
 def read_target(spark: SparkSession, target: str) -> DataFrame:
     """A target folder or table, partition columns read as text."""
     if "/" in target:
-        return spark.read.schema(TARGET_SCHEMA).parquet(target).select(*TARGET_COLUMNS)
+        return read_parquet(spark, target, TARGET_SCHEMA).select(*TARGET_COLUMNS)
     return spark.table(target).select(*TARGET_COLUMNS)
 
 
@@ -111,7 +113,7 @@ def write_target(rows: DataFrame, folder: str) -> None:
 
 def _progress(spark: SparkSession, progress_dir: str) -> DataFrame | None:
     try:
-        return spark.read.schema("ym string, loaded_at string").parquet(progress_dir)
+        return read_parquet(spark, progress_dir, "ym string, loaded_at string")
     except AnalysisException:
         return None
 

@@ -21,13 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.config import allow_legacy_charsets, keep_csv_field_counts
-
-# Up to this many named files the driver lists them itself, which takes a
-# fraction of a second per thousand files; above it Spark's distributed
-# listing job pays off.  One listing job task per file costs far more.
-SERIAL_LISTING_LIMIT = 50_000
-_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+from quayside.config import DRIVER_LISTING_LIMIT, allow_legacy_charsets, driver_listing, keep_csv_field_counts
 
 # Column names of a measurement file header, in file order.
 DELIVERY_COLUMNS = (
@@ -158,18 +152,11 @@ def read_delivery_files(
 
 
 def _list_and_read(spark: SparkSession, reader, paths: list[str]) -> DataFrame:
-    """Create the scan; the file listing happens here, on the driver if it is small."""
-    if len(paths) > SERIAL_LISTING_LIMIT:
+    """Create the scan; the files are listed here, on the driver unless there are very many."""
+    if len(paths) > DRIVER_LISTING_LIMIT:
         return reader.csv(paths)
-    before = spark.conf.get(_LISTING_THRESHOLD, None)
-    spark.conf.set(_LISTING_THRESHOLD, str(SERIAL_LISTING_LIMIT + 1))
-    try:
+    with driver_listing(spark, len(paths) + 1):
         return reader.csv(paths)
-    finally:
-        if before is None:
-            spark.conf.unset(_LISTING_THRESHOLD)
-        else:
-            spark.conf.set(_LISTING_THRESHOLD, before)
 
 
 def read_deliveries(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from quayside.config import read_parquet
 from quayside.functions.text import base_name, has_extension, name_prefix, to_decimal, wall_clock
 
 LINE_SCHEMA = (
@@ -96,10 +97,12 @@ def start_measure_windows(
 
 def read_measure_windows(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current hourly windows: for each supplier and hour, its latest update."""
-    updates = spark.read.schema(
+    updates = read_parquet(
+        spark,
+        out_dir,
         "supplier_code string, window_start timestamp_ntz, window_end timestamp_ntz, n_lines bigint, "
-        "sum_value decimal(28,4), epoch bigint"
-    ).parquet(out_dir)
+        "sum_value decimal(28,4), epoch bigint",
+    )
     latest = updates.groupBy("supplier_code", "window_start").agg(
         F.max_by(F.struct("window_end", "n_lines", "sum_value"), "epoch").alias("r")
     )
@@ -134,7 +137,7 @@ def start_content_ingest(
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(POST_SCHEMA).parquet(table_dir).select(*[f.split()[0] for f in POST_SCHEMA.split(", ")])
+    return read_parquet(spark, table_dir, POST_SCHEMA).select(*[f.split()[0] for f in POST_SCHEMA.split(", ")])
 
 
 # --- delivery value-set verdicts ---------------------------------------------
@@ -234,4 +237,4 @@ def start_delivery_checks(
 
 
 def read_verdicts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(VERDICT_SCHEMA).parquet(out_dir)
+    return read_parquet(spark, out_dir, VERDICT_SCHEMA)

@@ -5,9 +5,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
-    os.environ.setdefault("PYSPARK_PYTHON", "python")
+    # Python workers import the package from the repository.
+    os.environ["PYTHONPATH"] = REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
     session = (
         SparkSession.builder.master("local[8]")
         .appName("quayside-tests")
@@ -37,3 +41,9 @@ def duck001(sf001):
     from tests.compare import duck
 
     return duck(sf001)
+
+
+@pytest.fixture()
+def scratch(tmp_path):
+    """A fresh folder for files a test writes."""
+    return str(tmp_path)
