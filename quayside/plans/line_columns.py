@@ -294,20 +294,20 @@ FROM l WHERE t IS NOT NULL GROUP BY 1, 2, 3
 # --- the delivery listing ----------------------------------------------------
 
 
-def last_token_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_extensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extension of each listed file: its name after the last '.'."""
     return _files(spark, data_dir).select("file_path", last_token("file_name", ".").alias("extension"))
 
 
-LAST_TOKEN_SQL = "SELECT file_path, string_split(file_name, '.')[-1] AS extension FROM delivery_files"
+FILE_EXTENSIONS_SQL = "SELECT file_path, string_split(file_name, '.')[-1] AS extension FROM delivery_files"
 
 
-def first_token_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplier prefix of each listed file: its name before the first '-'."""
     return _files(spark, data_dir).select("file_path", first_token("file_name", "-").alias("prefix"))
 
 
-FIRST_TOKEN_SQL = "SELECT file_path, string_split(file_name, '-')[1] AS prefix FROM delivery_files"
+SUPPLIER_PREFIXES_SQL = "SELECT file_path, string_split(file_name, '-')[1] AS prefix FROM delivery_files"
 
 
 def regex_split(spark: SparkSession, data_dir: str, pattern: str = "[-.]") -> DataFrame:
