@@ -425,3 +425,18 @@ def cached_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.select(
         "file_path", "n_lines", "format_violations", "constant_violations", "group_size_violations"
     ).join(values.select("file_path", "matched"), "file_path", "left")
+
+
+def array_contains(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
+    """Per supplier: is ``size`` samples per group allowed (null when unknown because of a null size)?"""
+    (suppliers,) = _tables(spark, data_dir, "suppliers")
+    return suppliers.select("supplier_code", F.array_contains("group_sizes", size).alias("allows_five"))
+
+
+ARRAY_CONTAINS_SQL = """
+SELECT supplier_code,
+       CASE WHEN list_contains(group_sizes, 5) THEN true
+            WHEN list_count(group_sizes) < len(group_sizes) THEN NULL
+            ELSE false END AS allows_five
+FROM suppliers
+"""

@@ -19,6 +19,9 @@ CASES = [
     (d.duplicate_lines, d.DUPLICATE_LINES_SQL),
     (d.late_uploads, d.LATE_UPLOADS_SQL),
     (d.supplier_monthly_pass_rate, d.SUPPLIER_MONTHLY_PASS_RATE_SQL),
+    (d.file_find, d.FILE_FIND_SQL),
+    (d.file_inventory, d.FILE_INVENTORY_SQL),
+    (d.array_contains, d.ARRAY_CONTAINS_SQL),
 ]
 
 
