@@ -14,6 +14,7 @@ the options of the main scan, so both paths give the same rows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -58,8 +59,6 @@ def _schema(columns: Iterable[str], corrupt_column: str) -> T.StructType:
 
 def is_hidden_path(path: str) -> bool:
     """True when Hadoop file listing would skip ``path`` as a hidden file."""
-    import re
-
     parts = [p for p in re.sub(_URI_SCHEME, "", path).split("/") if p]
     if parts and parts[-1].endswith("._COPYING_"):
         return True
@@ -70,20 +69,22 @@ def _strip_scheme(path: Column) -> Column:
     return F.regexp_replace(path, _URI_SCHEME, "")
 
 
-def _logical_path(physical: Column, root: str) -> Column:
-    """Undo the URI encoding of ``_metadata.file_path`` and drop the root folder."""
-    # url_decode reads '+' as a space; a literal '+' in a path URI is a plus.
-    decoded = F.url_decode(F.replace(physical, F.lit("+"), F.lit("%2B")))
-    bare = _strip_scheme(decoded)
+def _below_root(bare: Column, root: str) -> Column:
+    """A scheme-less path with the root folder removed from its front."""
     root_path = _strip_root(root)
     if not root_path:
         return bare
     return F.when(bare.startswith(root_path), F.substring(bare, len(root_path) + 1, 1 << 30)).otherwise(bare)
 
 
-def _strip_root(root: str) -> str:
-    import re
+def _logical_path(physical: Column, root: str) -> Column:
+    """Undo the URI encoding of ``_metadata.file_path`` and drop the root folder."""
+    # url_decode reads '+' as a space; a literal '+' in a path URI is a plus.
+    decoded = F.url_decode(F.replace(physical, F.lit("+"), F.lit("%2B")))
+    return _below_root(_strip_scheme(decoded), root)
+
 
+def _strip_root(root: str) -> str:
     return re.sub(_URI_SCHEME, "", root or "").rstrip("/")
 
 
@@ -143,8 +144,7 @@ def read_delivery_files(
     if hidden:
         parts.append(_read_hidden(spark, hidden, root, encoding, columns, corrupt_column, options))
     if not parts:
-        empty = spark.createDataFrame([], T.StructType([T.StructField("file_path", T.StringType())] + schema.fields))
-        return empty
+        return spark.createDataFrame([], T.StructType([T.StructField("file_path", T.StringType())] + schema.fields))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -187,7 +187,6 @@ def _read_hidden(
     options: dict[str, str],
 ) -> DataFrame:
     header = list(columns)
-    root_path = _strip_root(root)
 
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import csv
@@ -198,7 +197,10 @@ def _read_hidden(
         blank = "".join(chr(c) for c in range(33))
         for batch in batches:
             for path in batch["path"]:
-                fs, inner = pafs.FileSystem.from_uri(path if "://" in path else "file://" + path)
+                if "://" in path:
+                    fs, inner = pafs.FileSystem.from_uri(path)
+                else:
+                    fs, inner = pafs.LocalFileSystem(), path[len("file:") :] if path.startswith("file:") else path
                 compression = "gzip" if path.endswith(".gz") else None
                 out: list[str] = []
                 seen_header = False
@@ -234,6 +236,9 @@ def _read_hidden(
         F.col("path"),
         F.from_csv("line", ddl, options).alias("r"),
     )
-    bare = _strip_scheme(F.col("path"))
-    logical = F.when(bare.startswith(root_path), F.substring(bare, len(root_path) + 1, 1 << 30)).otherwise(bare) if root_path else bare
-    return parsed.select(logical.alias("file_path"), *[F.col(f"r.{c}").alias(c) for c in header], F.col(f"r.{corrupt_column}").alias(corrupt_column))
+    logical = _below_root(_strip_scheme(F.col("path")), root)
+    return parsed.select(
+        logical.alias("file_path"),
+        *[F.col(f"r.{c}").alias(c) for c in header],
+        F.col(f"r.{corrupt_column}").alias(corrupt_column),
+    )
