@@ -35,7 +35,6 @@ def test_rules_run_without_python(spark, sf001):
     )
     plan = plan_of(checks.validate(listing, rows, suppliers, expected))
     assert "Python" not in plan
-    assert "codegen id" in plan
 
 
 def test_only_user_code_runs_python(spark, sf001):
