@@ -440,3 +440,75 @@ SELECT supplier_code,
             ELSE false END AS allows_five
 FROM suppliers
 """
+
+
+def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch folder: files, empty files, lines, files passing every rule, and the upload span.
+
+    A quick health view of each delivery batch before its lines are loaded.
+    """
+    listing, rows, suppliers, expected = _tables(
+        spark, data_dir, "delivery_files", "measure_rows", "suppliers", "expected_values"
+    )
+    table = checks.file_rule_table(listing, checks.file_line_counts(rows, suppliers, expected))
+    passed = F.lit(True)
+    for r in checks.RULES:
+        passed = passed & F.col(f"{r}_passed")
+    per_file = table.select("file_path", "n_lines", passed.alias("all_passed")).join(
+        listing.select("file_path", "folder", "size_bytes", "modified_at"), "file_path"
+    )
+    return per_file.groupBy("folder").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.count_if(F.col("size_bytes") == 0).alias("n_empty_files"),
+        F.sum("n_lines").alias("n_lines"),
+        F.count_if("all_passed").alias("n_passed"),
+        F.min("modified_at").alias("first_upload"),
+        F.max("modified_at").alias("last_upload"),
+    )
+
+
+BATCH_SUMMARY_SQL = f"""
+WITH v AS (SELECT file_path, bool_and(passed) AS all_passed FROM ({VALIDATION_REPORT_SQL}) GROUP BY 1),
+n AS (SELECT file_path, count(*) AS n FROM measure_rows GROUP BY 1)
+SELECT d.folder, count(*)::BIGINT AS n_files, count(*) FILTER (WHERE d.size_bytes = 0)::BIGINT AS n_empty_files,
+       sum(coalesce(n.n, 0))::BIGINT AS n_lines, count(*) FILTER (WHERE v.all_passed)::BIGINT AS n_passed,
+       min(d.modified_at) AS first_upload, max(d.modified_at) AS last_upload
+FROM delivery_files d JOIN v USING (file_path) LEFT JOIN n USING (file_path)
+GROUP BY 1
+"""
+
+
+def off_day_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier and name date: lines measured on another day than the file name says.
+
+    Counts readable measurement times only, split into days early and late,
+    to spot suppliers whose gauge clocks drift or who batch old measurements.
+    """
+    (rows,) = _tables(spark, data_dir, "measure_rows")
+    name = base_name("file_path")
+    nd = name_date(name)
+    day = F.to_date(wall_clock("update_time"))
+    lines = rows.select(name_prefix(name).alias("supplier_code"), nd.alias("name_date"), day.alias("day")).where(
+        F.col("name_date").isNotNull() & F.col("day").isNotNull()
+    )
+    return (
+        lines.groupBy("supplier_code", "name_date")
+        .agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count_if(F.col("day") < F.col("name_date")).alias("n_early"),
+            F.count_if(F.col("day") > F.col("name_date")).alias("n_late"),
+        )
+        .where((F.col("n_early") + F.col("n_late")) > 0)
+    )
+
+
+OFF_DAY_LINES_SQL = f"""
+WITH l AS (SELECT string_split(string_split(file_path, '/')[-1], '-')[1] AS supplier_code,
+                  {_NAME_DATE_SQL.replace('file_name', "string_split(file_path, '/')[-1]")} AS name_date,
+                  ({_WALL_CLOCK_SQL})::DATE AS day
+           FROM measure_rows)
+SELECT supplier_code, name_date, count(*)::BIGINT AS n_lines,
+       count(*) FILTER (WHERE day < name_date)::BIGINT AS n_early, count(*) FILTER (WHERE day > name_date)::BIGINT AS n_late
+FROM l WHERE name_date IS NOT NULL AND day IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) FILTER (WHERE day <> name_date) > 0
+"""

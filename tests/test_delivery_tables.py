@@ -22,6 +22,8 @@ CASES = [
     (d.file_find, d.FILE_FIND_SQL),
     (d.file_inventory, d.FILE_INVENTORY_SQL),
     (d.array_contains, d.ARRAY_CONTAINS_SQL),
+    (d.batch_summary, d.BATCH_SUMMARY_SQL),
+    (d.off_day_lines, d.OFF_DAY_LINES_SQL),
 ]
 
 
