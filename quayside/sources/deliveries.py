@@ -205,7 +205,8 @@ def _read_hidden(
                 out: list[str] = []
                 seen_header = False
                 with fs.open_input_stream(inner, compression=compression) as raw:
-                    text = io.TextIOWrapper(raw, encoding=encoding, newline="")
+                    # Undecodable bytes become U+FFFD, as in Spark's own decoding.
+                    text = io.TextIOWrapper(raw, encoding=encoding, errors="replace", newline="")
                     for line in text:
                         if line.endswith("\r\n"):
                             line = line[:-2]
