@@ -27,24 +27,31 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _delimiter(delim: str) -> Column:
+def _check_delimiter(delim: str) -> None:
     if not delim:
         raise ValueError("the delimiter must not be empty")
-    return F.lit(delim)
 
 
 def first_token(text: ColumnOrName, delim: str) -> Column:
     """Text before the first ``delim``; the whole text when it does not occur."""
-    return F.split_part(_col(text), _delimiter(delim), F.lit(1))
+    _check_delimiter(delim)
+    if len(delim) == 1:
+        return F.substring_index(_col(text), delim, 1)
+    return F.split_part(_col(text), F.lit(delim), F.lit(1))
 
 
 def last_token(text: ColumnOrName, delim: str) -> Column:
     """Text after the last ``delim``; the whole text when it does not occur.
 
-    ``split_part`` is used rather than ``substring_index`` because it splits on
-    non-overlapping delimiters the way Python's ``str.split`` does.
+    A one-character delimiter is searched from the end with
+    ``substring_index``, which builds no array.  Longer delimiters use
+    ``split_part``, which splits on non-overlapping matches the way Python's
+    ``str.split`` does (``substring_index`` would let them overlap).
     """
-    return F.split_part(_col(text), _delimiter(delim), F.lit(-1))
+    _check_delimiter(delim)
+    if len(delim) == 1:
+        return F.substring_index(_col(text), delim, -1)
+    return F.split_part(_col(text), F.lit(delim), F.lit(-1))
 
 
 def base_name(path: ColumnOrName) -> Column:
@@ -72,8 +79,10 @@ def name_date(name: ColumnOrName, pattern: str = NAME_DATE) -> Column:
     ``pattern`` must hold one group with eight digits read as ``yyyyMMdd``; the
     first match counts, and an impossible date gives null.
     """
-    digits = F.regexp_extract(_col(name), pattern, 1)
-    return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
+    # nullif keeps the regex to one evaluation per row (a CASE WHEN on the
+    # extracted text would run it twice).
+    digits = F.nullif(F.regexp_extract(_col(name), pattern, 1), F.lit(""))
+    return F.try_to_date(digits, "yyyyMMdd")
 
 
 def is_decimal_text(text: ColumnOrName) -> Column:
