@@ -1,8 +1,7 @@
-"""Session-level settings the jobs rely on, and where they keep work files."""
+"""Session-level settings the jobs rely on, and reading tables by folder."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -62,25 +61,6 @@ def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> D
         return reader.parquet(path)
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    Jobs keep their progress records and cut lineage there, so it has to be a
-    folder every executor can reach (HDFS, object store, shared volume).
-    """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder before running this job"
-        )
-    return root.rstrip("/")
-
-
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` kept as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
