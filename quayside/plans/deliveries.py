@@ -160,8 +160,14 @@ FROM delivery_files f LEFT JOIN v USING (file_path)
 def _csv_sample_numbers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     listing, rows, expected_values = _tables(spark, data_dir, "delivery_files", "measure_rows", "expected_values")
     files = listing.where(has_extension("file_name")).select("file_path")
-    # Only lines of listed csv files count; the listing holds one row per path.
-    actual = rows.join(files, "file_path", "left_semi").select("file_path", F.col("sample_numble").alias("value"))
+    # Lines are reduced to distinct (file, value) pairs, cheaply pre-filtered
+    # on their own path, before the join that keeps only listed csv files.
+    found = (
+        rows.where(has_extension(base_name("file_path")))
+        .select("file_path", F.col("sample_numble").alias("value"))
+        .distinct()
+    )
+    actual = found.join(files, "file_path", "left_semi")
     expected = expected_values.where(F.col("check_name") == "sample_no_set").select(
         F.col("expected_value").alias("value")
     )

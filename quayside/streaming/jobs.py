@@ -49,7 +49,9 @@ def hourly_measure_updates(lines: DataFrame) -> DataFrame:
 
     No watermark is set: a line may arrive any time after its hour and still
     updates that hour.  The state holds one row per supplier and hour seen,
-    which grows with the time span covered, not with the number of lines.
+    which grows with the time span covered, not with the number of lines; for
+    years of hours across many suppliers use the RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass``).
     """
     measured = lines.select(
         name_prefix(base_name("file_path")).alias("supplier_code"),
