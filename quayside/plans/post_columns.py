@@ -79,9 +79,26 @@ SECOND_SQL = "SELECT content_info_id, second(post_time)::INTEGER AS sec FROM con
 
 
 def epoch_text(epoch_s: F.Column) -> F.Column:
-    """Epoch seconds written as 'yyyy-MM-dd HH:mm:ss' in UTC, whatever the session zone."""
-    utc = F.timestamp_add("SECOND", epoch_s, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    return F.date_format(utc, "yyyy-MM-dd HH:mm:ss")
+    """Epoch seconds written as 'yyyy-MM-dd HH:mm:ss' in UTC, whatever the session zone.
+
+    Built from whole days and seconds of the day: time arithmetic on
+    timestamps would apply the session zone's daylight-saving gaps.
+    """
+    days = F.floor(epoch_s / 86400)
+    in_day = epoch_s - days * 86400
+
+    def two(v: F.Column) -> F.Column:
+        return F.lpad(v.cast("string"), 2, "0")
+
+    return F.concat(
+        F.date_from_unix_date(days.cast("int")).cast("string"),
+        F.lit(" "),
+        two(F.floor(in_day / 3600)),
+        F.lit(":"),
+        two(F.floor(in_day % 3600 / 60)),
+        F.lit(":"),
+        two(in_day % 60),
+    )
 
 
 def from_unixtime(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,3 +52,25 @@ def test_cached_table_reuses_one_copy(spark, sf001):
     with contextlib.redirect_stdout(plan):
         df.explain()
     assert "InMemoryTableScan" in plan.getvalue()
+
+
+def test_time_jobs_do_not_depend_on_the_session_zone(spark, sf001, duck001):
+    from quayside.plans import deliveries
+
+    jobs = [
+        (posts.from_unixtime, posts.FROM_UNIXTIME_SQL),
+        (posts.struct_field, posts.STRUCT_FIELD_SQL),
+        (posts.sliding_window_sum, posts.SLIDING_WINDOW_SUM_SQL),
+        (posts.cast_string, posts.CAST_STRING_SQL),
+        (lines.unix_timestamp, lines.UNIX_TIMESTAMP_SQL),
+        (lines.tumbling_window_sum, lines.TUMBLING_WINDOW_SUM_SQL),
+        (content.late_content_rows, content.LATE_CONTENT_ROWS_SQL),
+        (deliveries.check_filename_date, deliveries.CHECK_FILENAME_DATE_SQL),
+    ]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for job, sql in jobs:
+            assert_same(job(spark, sf001), duck001, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
