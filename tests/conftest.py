@@ -47,3 +47,18 @@ def duck001(sf001):
 def scratch(tmp_path):
     """A fresh folder for files a test writes."""
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables_dir(request):
+    """A sample data folder: regular rows, or a small copy with nulls, repeats and repeated keys."""
+    from tests.compare import data_dir
+
+    return data_dir(request.param)
+
+
+@pytest.fixture(scope="session")
+def duck_tables(tables_dir):
+    from tests.compare import duck
+
+    return duck(tables_dir)

@@ -28,5 +28,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, sf001, duck001, job, sql):
-    assert_same(job(spark, sf001), duck001, sql)
+def test_job_matches_sql(spark, tables_dir, duck_tables, job, sql):
+    assert_same(job(spark, tables_dir), duck_tables, sql)

@@ -21,8 +21,8 @@ def cases():
 
 
 @pytest.mark.parametrize("job,sql", cases())
-def test_job_matches_sql(spark, sf001, duck001, job, sql):
-    assert_same(job(spark, sf001), duck001, sql)
+def test_job_matches_sql(spark, tables_dir, duck_tables, job, sql):
+    assert_same(job(spark, tables_dir), duck_tables, sql)
 
 
 def test_sorted_jobs_return_rows_in_order(spark, sf001):
