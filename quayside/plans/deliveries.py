@@ -23,6 +23,7 @@ from quayside.functions.text import (
 )
 from quayside.operators import setops
 from quayside.plans import checks
+from quayside.sources.listing import files_in_folder, find_in_listing
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -348,9 +349,8 @@ def supplier_monthly_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validation_report_sql() -> str:
-    """SQL for the per-file, per-rule validation report over the delivery tables."""
-    return f"""
+# The per-file, per-rule validation report over the delivery tables.
+VALIDATION_REPORT_SQL = f"""
 WITH ext AS ({CHECK_EXTENSION_SQL}), con AS ({CHECK_CONSTANT_SQL}), dat AS ({CHECK_FILENAME_DATE_SQL}),
 grp AS ({CHECK_GROUP_SIZE_SQL}), fmt AS ({CHECK_FORMAT_SQL}),
 r AS (
@@ -362,9 +362,6 @@ r AS (
 SELECT file_path, rule, passed, n_violations, bool_and(passed) OVER (PARTITION BY file_path) AS all_passed FROM r
 """
 
-
-VALIDATION_REPORT_SQL = validation_report_sql()
-
 SUPPLIER_MONTHLY_PASS_RATE_SQL = f"""
 WITH v AS (SELECT file_path, bool_and(passed) AS all_passed FROM ({VALIDATION_REPORT_SQL}) GROUP BY 1),
 f AS (SELECT d.file_path, string_split(d.file_name, '-')[1] AS prefix,
@@ -381,8 +378,6 @@ def file_inventory(spark: SparkSession, data_dir: str, folder: str | None = None
 
     Without ``folder`` the folder of the first listed path (in path order) is used.
     """
-    from quayside.sources.listing import files_in_folder
-
     (listing,) = _tables(spark, data_dir, "delivery_files")
     if folder is None:
         folder = listing.agg(F.min("file_path").alias("p")).select(
@@ -395,8 +390,6 @@ def file_find(
     spark: SparkSession, data_dir: str, root: str = "/warehouse/raw/measure", glob: str = "*.csv"
 ) -> DataFrame:
     """Data files at any depth under ``root`` whose name matches ``glob``, from the listing."""
-    from quayside.sources.listing import find_in_listing
-
     (listing,) = _tables(spark, data_dir, "delivery_files")
     return find_in_listing(listing, root, glob)
 
