@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,25 @@ POST_SCHEMA = (
 )
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Start a query with ``n`` state partitions.
+
+    A stateful query fixes its partition count at its first start and keeps
+    it in the checkpoint, so the session setting only matters during start.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for a query started with the ``availableNow`` trigger and surface its error."""
     query.awaitTermination()
@@ -72,14 +92,20 @@ def hourly_measure_updates(lines: DataFrame) -> DataFrame:
 
 
 def start_measure_windows(
-    spark: SparkSession, incoming_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession,
+    incoming_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep hourly window results up to date as line files land in ``incoming_dir``.
 
     Every micro-batch writes the windows it changed to ``out_dir/epoch=<id>``,
     replacing that folder if the batch is run again after a failure, so each
     epoch's output is written exactly once.  ``read_measure_windows`` keeps
-    the latest version of each window.
+    the latest version of each window.  ``state_partitions`` sets the number
+    of state partitions on the query's first start.
     """
     lines = spark.readStream.schema(LINE_SCHEMA).parquet(incoming_dir)
 
@@ -94,7 +120,8 @@ def start_measure_windows(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with _state_partitions(spark, state_partitions):
+        return writer.start()
 
 
 def read_measure_windows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -191,6 +218,7 @@ def start_delivery_checks(
     checkpoint_dir: str,
     column: str = "sample_numble",
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Emit each delivered file's value-set verdict once, as soon as its listing row lands.
 
@@ -199,7 +227,8 @@ def start_delivery_checks(
     Lines are tagged against the expected set with a stream-static join, and
     per file only the distinct values seen so far are kept as state, which is
     dropped when the verdict is emitted.  ``expected`` has one column
-    ``value``; nulls are members like other values.
+    ``value``; nulls are members like other values.  ``state_partitions``
+    sets the number of state partitions on the query's first start.
     """
     exp = expected.select(F.col("value").alias("_e")).distinct()
     n_expected = exp.count()
@@ -235,7 +264,8 @@ def start_delivery_checks(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with _state_partitions(spark, state_partitions):
+        return writer.start()
 
 
 def read_verdicts(spark: SparkSession, out_dir: str) -> DataFrame:
