@@ -23,7 +23,7 @@ def skewed(spark):
     return spark.createDataFrame(rows, "key string, t int, id int, v int")
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 8, 31])
+@pytest.mark.parametrize("partitions", [None, 1, 3, 8, 31])
 def test_matches_window_functions(spark, skewed, partitions):
     order = [F.col("t").asc(), F.col("id").asc()]
     got = number_and_neighbours(
