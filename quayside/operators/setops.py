@@ -18,6 +18,17 @@ from pyspark.sql import types as T
 VALUE = "value"
 
 
+def _same_type(actual: DataFrame, expected: DataFrame, value: str) -> None:
+    """Refuse to compare values of different types.
+
+    Spark would coerce text and numbers to a common type, so '01' would
+    match 1; values here compare as they are written, so that is an error.
+    """
+    a, e = actual.schema[value].dataType, expected.schema[value].dataType
+    if a != e:
+        raise TypeError(f"cannot compare {a.simpleString()} values with an expected set of {e.simpleString()}")
+
+
 def _expected_set(expected: DataFrame, value: str = VALUE) -> DataFrame:
     return expected.select(F.col(value).alias("_expected")).distinct()
 
@@ -29,6 +40,7 @@ def expected_count(expected: DataFrame, value: str = VALUE) -> Column:
 
 def tag_expected(actual: DataFrame, expected: DataFrame, by: Sequence[str] = (), value: str = VALUE) -> DataFrame:
     """Distinct ``(*by, value)`` rows of ``actual`` with ``expected`` true or false."""
+    _same_type(actual, expected, value)
     found = actual.select(*by, value).distinct()
     exp = _expected_set(expected, value).withColumn("_hit", F.lit(True))
     joined = found.join(exp, found[value].eqNullSafe(exp["_expected"]), "left")
@@ -71,8 +83,9 @@ def set_missing(
 def compare_sets(actual: DataFrame, expected: DataFrame, by: Sequence[str] = (), value: str = VALUE) -> DataFrame:
     """Per ``by`` group of ``actual``: ``n_missing``, ``n_unexpected`` and ``matched``.
 
-    Only groups that hold at least one value appear; see ``compare_listed_sets``
-    for a verdict on groups without values.
+    Only groups that hold at least one value appear;
+    ``quayside.plans.checks.value_set_check`` also gives a verdict for listed
+    files without any line.
     """
     n_expected = expected_count(expected, value)
     counts = tag_expected(actual, expected, by, value).groupBy(*by).agg(
@@ -93,6 +106,7 @@ def compare_pooled(actual: DataFrame, expected: DataFrame, value: str = VALUE) -
     Both sides are tagged, unioned and grouped by value, which takes one
     shuffle of distinct values; both sets empty gives ``matched`` true.
     """
+    _same_type(actual, expected, value)
     a = actual.select(F.col(value).alias("_v"), F.lit(True).alias("_a"), F.lit(False).alias("_e"))
     e = expected.select(F.col(value).alias("_v"), F.lit(False).alias("_a"), F.lit(True).alias("_e"))
     per_value = a.unionByName(e).groupBy("_v").agg(F.bool_or("_a").alias("_a"), F.bool_or("_e").alias("_e"))

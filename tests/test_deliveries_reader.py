@@ -104,3 +104,10 @@ def test_hidden_compressed_file(spark, scratch):
     body = HEADER + "KLM,转向节,1,1,2.5,2019-12-01 12:37:11\nKLM,转向节,1,2,2.6,2019-12-01 12:38:11\n"
     got = rows_by_file(read_delivery_files(spark, [write(land, "_z.csv.gz", body, gz=True)], root=land))
     assert [r[3] for r in got["/_z.csv.gz"]] == ["1", "2"]
+
+
+def test_missing_listed_file_fails(spark, scratch):
+    land = os.path.join(scratch, "land")
+    present = write(land, "a.csv", HEADER)
+    with pytest.raises(Exception):
+        read_delivery_files(spark, [present, os.path.join(land, "gone.csv")], root=land).collect()

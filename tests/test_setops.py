@@ -59,3 +59,14 @@ def test_both_empty_match(spark):
     a, e = frames(spark, {}, [])
     r = setops.compare_pooled(a, e).first()
     assert (r.matched, r.n_missing, r.n_unexpected) == (True, 0, 0)
+
+
+def test_text_against_numbers_is_refused(spark):
+    import pytest
+
+    a = spark.createDataFrame([("f", "01")], "g string, value string")
+    e = spark.createDataFrame([(1,)], "value int")
+    with pytest.raises(TypeError):
+        setops.compare_sets(a, e, by=["g"])
+    with pytest.raises(TypeError):
+        setops.compare_pooled(a, e)
