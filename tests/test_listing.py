@@ -38,3 +38,12 @@ def test_listing_table(spark):
     assert {r.file_name for r in files_in_folder(listing, "/w/raw/m/b1").collect()} == {"a.csv", "x.CSV"}
     assert {r.file_name for r in find_in_listing(listing, "/w/raw/m", "*.csv").collect()} == {"a.csv", "d.csv"}
     assert find_in_listing(listing, "/nowhere").count() == 0
+
+
+def test_missing_folder_raises_unless_allowed(spark, scratch):
+    import pytest
+
+    missing = os.path.join(scratch, "nowhere")
+    with pytest.raises(Exception):
+        list_files(spark, missing).collect()
+    assert list_files(spark, missing, missing_ok=True).count() == 0
