@@ -42,7 +42,9 @@ def list_files(
 ) -> DataFrame:
     """Files in a file system folder: path, name, size and modification time.
 
-    ``recursive`` descends into sub-folders; ``glob`` filters names.  A missing
+    The modification time is given as wall-clock time in the session zone,
+    like the listing tables.  ``recursive`` descends into sub-folders;
+    ``glob`` filters names.  A missing
     folder raises unless ``missing_ok``, which gives an empty table instead.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
