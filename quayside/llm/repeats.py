@@ -8,7 +8,7 @@ holds a common symbol.
 
 1. Symbols go to the task of their name, which tells documents the ones that
    others have too.
-2. Only windows around such symbols are hashed whole, and sent out the same way
+2. Only windows made of such symbols are hashed whole, and sent out the same way
    to find the first document that has them.
 3. Words in windows that an earlier document has are removed.
 
@@ -29,6 +29,7 @@ WINDOW = 50
 # Round k can spoil 2 ** (k - 1) words at either end of a passage: 15 after four
 # rounds, which leaves 20 of 50 words.  A fifth round would leave none.
 ROUNDS = 4
+SPOILT = 2**ROUNDS - 1
 SYMBOL_BYTES = 5
 NO_ID = -(2**63)  # stands for null when texts are dealt out by id
 _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -82,14 +83,16 @@ def _symbols(text: str | None) -> np.ndarray:
 
 
 def _near_shared(text: str, shared: bytes) -> np.ndarray:
-    """Hashes of the windows that hold a whole symbol out of ``shared``."""
+    """Hashes of the windows that others may have: all symbols well inside them are in ``shared``."""
     hashed = hash_words(words(text))
     names, starts, ends = recompress(hashed)
     known = np.isin(names & np.uint64(2 ** (8 * SYMBOL_BYTES) - 1), from_bytes(shared, SYMBOL_BYTES, np.uint64))
     windows = hash_windows(hashed)
-    first = np.clip(ends[known] - WINDOW, 0, len(windows))
-    after = np.clip(starts[known] + 1, 0, len(windows))
-    return np.unique(windows[_cover(first, after, len(windows))])
+    # A window is out if a symbol that no one else has lies within its words SPOILT to WINDOW - SPOILT.
+    first = np.clip(ends[~known] - WINDOW + SPOILT, 0, len(windows))
+    after = np.clip(starts[~known] - SPOILT + 1, 0, len(windows))
+    some = after > first
+    return np.unique(windows[~_cover(first[some], after[some], len(windows))])
 
 
 def drop_windows(text: str | None, seen: bytes | None) -> tuple[int, int, str]:
