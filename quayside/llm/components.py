@@ -12,6 +12,10 @@ def _least(edges: DataFrame) -> DataFrame:
     return edges.groupBy("a").agg(F.min("b").alias("least"))
 
 
+def _summary(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38, 0)"))).first())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every node but the roots, from links (a, b) of 64-bit numbers.
 
@@ -22,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     null end or from a node to itself are ignored.
     """
     edges = settle(links.where("a != b").selectExpr("greatest(a, b) a", "least(a, b) b").distinct())
-    before = None
+    before = _summary(edges)
     while True:
         both = edges.union(edges.select("b", "a"))
         least = _least(both).withColumn("least", F.least("a", "least"))
@@ -31,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = settle(
             smaller.where("b != least").selectExpr("b a", "least b").union(smaller.selectExpr("a", "least b")).distinct()
         )
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38, 0)"))).first()
+        now = _summary(edges)
         if now == before:
             return edges.selectExpr("a node", "b root")
         before = now

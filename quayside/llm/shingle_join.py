@@ -133,15 +133,16 @@ def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def link_tile(tile: pd.DataFrame) -> list[tuple[int, int]]:
-    """Links that connect the similar texts of a tile (columns node, n, shared, new).
+    """Connect the similar texts of a tile (columns node, n, shared, new).
 
+    Returns a link from each text to the least of those it is connected to.
     Only pairs with at least one ``new`` text are compared.
     """
     tile = tile.sort_values(["n", "node"])
     nodes, n, new = tile["node"].to_numpy(), tile["n"].to_numpy(), tile["new"].to_numpy(bool)
     sets = [np.sort(from_bytes(x, KEY_BYTES)) for x in tile["shared"]]
     held, maps = np.array([len(s) for s in sets]), _bitmaps(sets)
-    group, links = np.arange(len(nodes)), []
+    group = np.arange(len(nodes))
     for i in range(1, len(nodes)):
         at = np.arange(np.searchsorted(n, _least_overlap(n[i])), i)
         at = at[(group[at] != group[i]) & (new[i] | new[at])]
@@ -152,10 +153,10 @@ def link_tile(tile: pd.DataFrame) -> list[tuple[int, int]]:
         while len(at):
             j, at = at[0], at[1:]
             if enough(len(np.intersect1d(sets[i], sets[j], assume_unique=True)), n[i], n[j]):
-                links.append((int(nodes[i]), int(nodes[j])))
                 group[group == group[j]] = group[i]
                 at = at[group[at] != group[i]]
-    return links
+    least = pd.Series(nodes).groupby(group).transform("min").to_numpy()
+    return [(int(a), int(b)) for a, b in zip(nodes, least) if a != b]
 
 
 def _link(tile: pd.DataFrame) -> pd.DataFrame:
@@ -177,6 +178,9 @@ def _links(texts: DataFrame) -> DataFrame:
     # The first text of a split group is in all of its tiles, which connects what is like it.
     everywhere = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     split = grouped.where("tiles > 1")
+    if split.isEmpty():
+        tiles = members.withColumn("new", F.lit(True)).groupBy("root", "tile")
+        return tiles.applyInPandas(_link, "a long, b long")
     pivots = split.join(split.groupBy("root").agg(F.min("node").alias("node")), ["root", "node"], "left_semi")
     tiles = members.unionByName(pivots.withColumn("tile", everywhere).where(F.col("tile") != own))
     links = settle(
