@@ -51,13 +51,13 @@ def random_spans(run: str, least: float, window: int = WINDOW) -> list[tuple[int
     spans: list[tuple[int, int]] = []
     bits = 0.0  # sum of c * log2(c) over the counts in the window
     for i, new in enumerate(run):
-        c = counts.get(new, 0)
-        counts[new] = c + 1
-        bits += _BITS[c + 1] - _BITS[c]
         if i >= window:
             c = counts[run[i - window]]
             counts[run[i - window]] = c - 1
             bits += _BITS[c - 1] - _BITS[c]
+        c = counts.get(new, 0)
+        counts[new] = c + 1
+        bits += _BITS[c + 1] - _BITS[c]
         if i >= window - 1 and log2(window) - bits / window >= least:
             start = i - window + 1
             if spans and start <= spans[-1][1]:
