@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 LEGACY_CHARSETS = "spark.sql.legacy.javaCharsets"
-_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
-# Up to this many paths or folders to list, the driver lists them itself.  A
-# distributed listing job runs one task per path, which costs far more than
-# listing them directly (66 s against 7 s for 924 files in our runs); for
-# larger numbers Spark's own threshold applies again.
-DRIVER_LISTING_LIMIT = 50_000
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def allow_legacy_charsets(spark: SparkSession) -> None:
@@ -25,42 +22,56 @@ def allow_legacy_charsets(spark: SparkSession) -> None:
     spark.conf.set(LEGACY_CHARSETS, "true")
 
 
-def keep_csv_field_counts(spark: SparkSession) -> None:
-    """Make CSV scans check every line's field count even when few columns are used.
-
-    With CSV column pruning Spark parses only the fields a query needs and no
-    longer notices lines with too many or too few fields, so malformed lines
-    would pass as good ones.  Like the charset flag this is read when the scan
-    runs, so it stays off for the session.
-    """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-
-
 @contextmanager
-def driver_listing(spark: SparkSession, limit: int = DRIVER_LISTING_LIMIT) -> Iterator[None]:
-    """List files on the driver while a file-based DataFrame is created.
+def bounded_listing(spark: SparkSession) -> Iterator[None]:
+    """List files in few tasks while a file-based DataFrame is created.
 
-    File sources list their paths when the DataFrame is created, so the
-    setting only needs to hold during that call; it is restored afterwards.
+    By default Spark runs up to 10,000 listing tasks, one per path, which costs
+    far more than the listing itself.  File sources list their paths when the
+    DataFrame is created, so the setting only holds during that call.
     """
-    before = spark.conf.get(_LISTING_THRESHOLD, None)
-    spark.conf.set(_LISTING_THRESHOLD, str(limit))
+    before = spark.conf.get(_LISTING_TASKS, None)
+    spark.conf.set(_LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism))
     try:
         yield
     finally:
         if before is None:
-            spark.conf.unset(_LISTING_THRESHOLD)
+            spark.conf.unset(_LISTING_TASKS)
         else:
-            spark.conf.set(_LISTING_THRESHOLD, before)
+            spark.conf.set(_LISTING_TASKS, before)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a Parquet folder (partitioned or not), listing it on the driver."""
-    with driver_listing(spark):
+    """Read a Parquet folder, partitioned or not."""
+    with bounded_listing(spark):
         reader = spark.read.schema(schema) if schema else spark.read
         return reader.parquet(path)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """Read a Parquet folder, or give None when there is none yet; other errors are raised."""
+    try:
+        return read_parquet(spark, path, schema)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once and cut its lineage through the shared checkpoint folder.
+
+    The folder is the session's ``spark.checkpoint.dir``.  Only a local session
+    without one gets a temporary folder.
+    """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+    return df.checkpoint()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` kept as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# Patterns end in \z: $ would also match before a final line end.
 # A measurement as suppliers write it: optional minus, up to 14 integer digits,
 # optionally a point and 1 to 4 decimals.  Nothing else, not even spaces.
-DECIMAL_TEXT = r"^-?[0-9]{1,14}(\.[0-9]{1,4})?$"
+DECIMAL_TEXT = r"^-?[0-9]{1,14}(\.[0-9]{1,4})?\z"
 # Group and sample numbers: one or more ASCII digits and nothing else.
-DIGITS_TEXT = r"^[0-9]+$"
+DIGITS_TEXT = r"^[0-9]+\z"
 # The measurement time layout, checked before the fields are read.
-WALL_CLOCK_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+WALL_CLOCK_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # The delivery date inside a file name: '-', eight digits, '.'.
 NAME_DATE = r"-([0-9]{8})\."
 
@@ -102,7 +103,7 @@ def to_decimal(text: ColumnOrName, precision: int = 18, scale: int = 4) -> Colum
     too; the value is rounded half away from zero to ``scale`` decimals.
     """
     text = _col(text)
-    exact = text.cast("decimal(18,4)")
+    exact = text.try_cast("decimal(18,4)")
     if (precision, scale) == (18, 4):
         return F.when(is_decimal_text(text), exact)
     return F.when(is_decimal_text(text), exact.try_cast(f"decimal({precision},{scale})"))
@@ -117,7 +118,7 @@ def wall_clock(text: ColumnOrName) -> Column:
     text = _col(text)
 
     def part(pos: int, length: int) -> Column:
-        return F.substring(text, pos, length).cast("int")
+        return F.substring(text, pos, length).try_cast("int")
 
     seconds = part(18, 2)
     made = F.try_make_timestamp_ntz(
@@ -159,7 +160,7 @@ def glob_regex(glob: str) -> str:
             out.append("\\" + ch)
         else:
             out.append(ch)
-    return "(?s)^" + "".join(out) + "$"
+    return "(?s)^" + "".join(out) + r"\z"
 
 
 def exact_mean(value: ColumnOrName) -> Column:

@@ -1,8 +1,8 @@
 """Run user-written per-value Python code on a column.
 
 User code is the slow path: it cannot take part in code generation, so it is
-applied to Arrow batches of values (a pandas UDF), never row by row through
-pickled objects.  Nulls are passed through without calling the user's code,
+handed over in Arrow batches, never as pickled objects.  Values keep their
+type: a nullable whole number arrives as an int.  Nulls are passed through without calling the user's code,
 so a function such as ``len`` never fails on a missing value.
 """
 
@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +17,7 @@ from pyspark.sql import functions as F
 def per_value(func: Callable, return_type: str):
     """A column function applying ``func`` to every non-null value, Arrow-batched."""
 
-    def apply(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: None if v is None else func(v))
-
-    return F.pandas_udf(apply, return_type)
+    return F.udf(lambda value: None if value is None else func(value), return_type, useArrow=True)
 
 
 def code_point_length():

@@ -74,15 +74,16 @@ def recrawls(posts: DataFrame) -> DataFrame:
     """Posts seen in two or more crawl months, their span and whether the text changed.
 
     "Changed" means more than one distinct text, a null text counting as one
-    value; it is decided from the smallest and largest text and the null
-    count, so long texts are never shuffled for a distinct count.
+    value.  Texts are compared by their SHA-256, so none is shuffled.
     """
-    text = F.col("content_detail")
+    text = F.col("text_hash")
     has_null = F.count(F.lit(1)) > F.count(text)
     some_text = F.count(text) > 0
     changed = (F.min(text) != F.max(text)) | (has_null & some_text)
     return (
-        posts.groupBy("content_info_id")
+        posts.select("content_info_id", "ym", F.sha2("content_detail", 256).alias("text_hash"))
+        .distinct()
+        .groupBy("content_info_id")
         .agg(
             F.count_distinct("ym").alias("n_months"),
             F.min("ym").alias("first_ym"),

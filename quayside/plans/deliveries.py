@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.config import read_table
+from quayside.config import read_table, settle
 from quayside.functions.text import (
     base_name,
     exact_mean,
@@ -413,17 +413,24 @@ def cached_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The lines are cached once; the format, constant and group-size counts
     and the sample-number verdict all read that copy, not the source again.
-    Returns one row per listed file with the counts of each check.
+    The copy is released once the result is stored, so that later jobs read
+    the current files.  Returns one row per listed file with the counts of
+    each check.
     """
     listing, rows, suppliers, expected = _tables(
         spark, data_dir, "delivery_files", "measure_rows", "suppliers", "expected_values"
     )
     lines = rows.cache()
-    rules = checks.file_rule_table(listing, checks.file_line_counts(lines, suppliers, expected))
-    values = checks.value_set_check(listing, lines, expected)
-    return rules.select(
-        "file_path", "n_lines", "format_violations", "constant_violations", "group_size_violations"
-    ).join(values.select("file_path", "matched"), "file_path", "left")
+    try:
+        rules = checks.file_rule_table(listing, checks.file_line_counts(lines, suppliers, expected))
+        values = checks.value_set_check(listing, lines, expected)
+        return settle(
+            rules.select(
+                "file_path", "n_lines", "format_violations", "constant_violations", "group_size_violations"
+            ).join(values.select("file_path", "matched"), "file_path", "left")
+        )
+    finally:
+        lines.unpersist()
 
 
 def array_contains(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:

@@ -12,11 +12,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.config import read_parquet
+from quayside.config import read_if_written, read_parquet
 
 DATA_COLUMNS = (
     "content_info_id",
@@ -111,13 +110,6 @@ def write_target(rows: DataFrame, folder: str) -> None:
     rows.select(*TARGET_COLUMNS).write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(folder)
 
 
-def _progress(spark: SparkSession, progress_dir: str) -> DataFrame | None:
-    try:
-        return read_parquet(spark, progress_dir, "ym string, loaded_at string")
-    except AnalysisException:
-        return None
-
-
 def backfill_by_month(
     source: DataFrame,
     target: str,
@@ -125,7 +117,6 @@ def backfill_by_month(
     end_ym: str,
     loaded_at: str,
     progress_dir: str,
-    months_per_run: int | None = None,
 ) -> list[str]:
     """Backfill one crawl month at a time, recording each finished month.
 
@@ -134,11 +125,10 @@ def backfill_by_month(
     time of the first run, and continues with the first month not recorded.
     A stop between a month's write and its record only means the month is
     written again, which replaces the same partitions with the same rows.
-    ``months_per_run`` bounds how many months one run loads.  Returns the
-    months loaded by this run.
+    Returns the months loaded by this run.
     """
     spark = source.sparkSession
-    done = _progress(spark, progress_dir)
+    done = read_if_written(spark, progress_dir, "ym string, loaded_at string")
     finished: set[str] = set()
     if done is not None:
         recorded = done.collect()
@@ -150,8 +140,6 @@ def backfill_by_month(
     # The months present in the range: a short list, one entry per month.
     months = sorted(r.ym for r in in_range.select("ym").distinct().collect())
     todo = [m for m in months if m not in finished]
-    if months_per_run is not None:
-        todo = todo[:months_per_run]
     for month in todo:
         overwrite_partitions(stamped(in_range.where(F.col("ym") == month), loaded_at), target)
         spark.createDataFrame([(month, loaded_at)], "ym string, loaded_at string").write.mode("append").parquet(

@@ -187,8 +187,8 @@ EXACT_DISTINCT_POSTERS_SQL = "SELECT site, count(DISTINCT poster_id)::BIGINT AS
 
 def group_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every thread, the id of its earliest post (ties: smallest id)."""
-    first = F.min_by("content_info_id", F.struct("post_time", "content_info_id"))
-    return _posts(spark, data_dir).groupBy("topic_info_id").agg(first.alias("first_content_id"))
+    per_time = _posts(spark, data_dir).groupBy("topic_info_id", "post_time").agg(F.min("content_info_id").alias("id"))
+    return per_time.groupBy("topic_info_id").agg(F.min_by("id", "post_time").alias("first_content_id"))
 
 
 GROUP_FIRST_SQL = """

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.config import DRIVER_LISTING_LIMIT, allow_legacy_charsets, driver_listing, keep_csv_field_counts
+from quayside.config import allow_legacy_charsets, bounded_listing
 
 # Column names of a measurement file header, in file order.
 DELIVERY_COLUMNS = (
@@ -118,7 +118,6 @@ def read_delivery_files(
     """
     columns = tuple(columns)
     allow_legacy_charsets(spark)
-    keep_csv_field_counts(spark)
     schema = _schema(columns, corrupt_column)
     options = _csv_options(corrupt_column)
     visible = [p for p in paths if not is_hidden_path(p)]
@@ -132,8 +131,11 @@ def read_delivery_files(
             .option("header", True)
             .option("enforceSchema", False)
             .option("encoding", encoding)
+            # With pruning, lines with a wrong field count would pass as good ones.
+            .option("columnPruning", False)
         )
-        scan = _list_and_read(spark, reader, visible)
+        with bounded_listing(spark):
+            scan = reader.csv(visible)
         parts.append(
             scan.select(
                 _logical_path(F.col("_metadata.file_path"), root).alias("file_path"),
@@ -151,14 +153,6 @@ def read_delivery_files(
     return _null_corrupt_fields(out, columns, corrupt_column)
 
 
-def _list_and_read(spark: SparkSession, reader, paths: list[str]) -> DataFrame:
-    """Create the scan; the files are listed here, on the driver unless there are very many."""
-    if len(paths) > DRIVER_LISTING_LIMIT:
-        return reader.csv(paths)
-    with driver_listing(spark, len(paths) + 1):
-        return reader.csv(paths)
-
-
 def read_deliveries(
     spark: SparkSession,
     listing: DataFrame,

@@ -73,7 +73,7 @@ def test_catalog_table_keeps_other_partitions(spark, source, target):
 
 def test_month_by_month_resume(spark, source, target, scratch):
     progress = os.path.join(scratch, "progress")
-    first = loading.backfill_by_month(source, target, "201703", "201904", "L1", progress, months_per_run=1)
+    first = loading.backfill_by_month(source, target, "201703", "201703", "L1", progress)
     assert first == ["201703"]
     rest = loading.backfill_by_month(source, target, "201703", "201904", "L2", progress)
     assert rest == ["201704"]
