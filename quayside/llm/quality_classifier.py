@@ -40,17 +40,16 @@ def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return at, counts[at] * (VALUES / (len(found) + LITTLE))
 
 
-def _lists(text):
+def _packed(text):
     at, share = features(text)
-    return at.tolist(), share.tolist()
+    return at.astype(np.int32).tobytes(), share.astype(np.float32).tobytes()
 
 
-_sparse = row_function(_lists, "struct<at: array<int>, share: array<float>>")
+_sparse = row_function(_packed, "struct<at: binary, share: binary>")
 
 
 def train(x: np.ndarray, p: np.ndarray, rounds: int = 200, decay: float = 1e-4) -> np.ndarray:
-    """Logistic weights (the last is the bias) for rows ``x`` with probabilities ``p``."""
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
+    """Logistic weights for rows ``x`` with probabilities ``p``."""
     w, mean, square = np.zeros((3, x.shape[1]), x.dtype)
     for t in range(1, rounds + 1):  # Adam
         slope = x.T @ (1 / (1 + np.exp(-x @ w)) - p) / max(len(x), 1) + decay * w
@@ -61,21 +60,24 @@ def train(x: np.ndarray, p: np.ndarray, rounds: int = 200, decay: float = 1e-4)
 
 def fit(docs: DataFrame, text: str = "text", sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
     """Estimate the rules' accuracies on all documents, then train the scorer on a sample of them."""
-    # The sample is drawn by a hash of the text, so that a rerun draws the same one.
-    share = F.pmod(F.xxhash64(text), F.lit(1 << 30)) / float(1 << 30)
+    # The sample is drawn by a hash of the row, so that a rerun draws the same one.
+    # The limit only bounds it where very many rows are equal.
+    share = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]), F.lit(1 << 30)) / float(1 << 30)
     judged = settle(docs.select(signs(F.col(text)).alias("signs")))
     ballots = votes(judged.signs)
     odds = weak_labels.estimate(judged, ballots)
     rows = max(judged.count(), 1)
     sample = (
         docs.where(share < min(1.0, sample_rows / rows))
+        .limit(2 * sample_rows)
         .select(signs(F.col(text)).alias("signs"), _sparse(F.col(text)).alias("x"))
         .select(weak_labels.probability(votes(F.col("signs")), odds), "x.at", "x.share")
         .collect()
     )
-    x = np.zeros((len(sample), SIZE), np.float32)
+    x = np.zeros((len(sample), SIZE + 1), np.float32)
+    x[:, -1] = 1  # for the bias
     for row, (_, at, values) in zip(x, sample):
-        row[at] = values
+        row[np.frombuffer(at, np.int32)] = np.frombuffer(values, np.float32)
     return train(x, np.array([p for p, _, _ in sample], np.float32))
 
 
