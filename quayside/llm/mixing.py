@@ -18,7 +18,9 @@ SLICES = 64  # equal-sized documents of one source spread over so many tasks
 
 def count_words(text: Column) -> Column:
     """Number of words of a text, 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+    # One mark per word: a list of all words would take many times the memory of a long text.
+    marks = F.translate(F.regexp_replace(text, r"[^\x20\x09-\x0D]++", "w"), " \t\n\v\f\r", "")
+    return F.coalesce(F.length(marks), F.lit(0)).cast("bigint")
 
 
 def targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -90,7 +92,8 @@ def plan_copies(docs: DataFrame, text: str = "text", source: str = "source", wei
         F.col("p.target").alias("target"), copies.cast("int").alias("copies"),
     )
     placed = sized.select(F.struct("*").alias("d"), F.row_number().over(mine).alias("place"))
-    return placed.join(starts.alias("p"), same[0] & same[1] & same[2]).select(
+    # Each document has its slot; as a left join it can only broadcast the small table of slots.
+    return placed.join(starts.alias("p"), same[0] & same[1] & same[2], "left").select(
         *[F.col(f"d.`{c}`") for c in docs.columns if c != "mix"], mix.alias("mix")
     )
 
