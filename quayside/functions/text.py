@@ -171,3 +171,23 @@ def exact_mean(value: ColumnOrName) -> Column:
     """
     value = _col(value)
     return (F.sum(value) / F.count(value)).cast("double")
+
+
+# Partition folders cannot hold empty text: file sources read it back as null.
+_EMPTY_MARK = "__EMPTY__"
+
+
+def partition_text(value: Column) -> Column:
+    """Text as a partition value that keeps empty text apart from null.
+
+    Empty text becomes a mark; text that starts with the mark gets a second
+    one, so ``from_partition_text`` restores every value.
+    """
+    marked = (value == "") | value.startswith(_EMPTY_MARK)
+    return F.when(marked, F.concat(F.lit(_EMPTY_MARK), value)).otherwise(value)
+
+
+def from_partition_text(value: Column) -> Column:
+    """The text that ``partition_text`` turned into a partition value."""
+    marked = value.startswith(_EMPTY_MARK)
+    return F.when(marked, F.substring(value, len(_EMPTY_MARK) + 1, 1 << 30)).otherwise(value)

@@ -119,3 +119,24 @@ def compare_pooled(actual: DataFrame, expected: DataFrame, value: str = VALUE) -
         "n_missing",
         "n_unexpected",
     )
+
+
+def list_differences(actual: DataFrame, expected: DataFrame) -> DataFrame:
+    """Every value in the first column of either side: ``value`` as text, ``found``, ``expected``, ``matched``.
+
+    Numbers of different types compare by value; a text and a number are
+    never equal, even when they are written alike.
+    """
+    numeric = [isinstance(side.schema[0].dataType, T.NumericType) for side in (actual, expected)]
+    sides = []
+    for i, side in enumerate((actual, expected)):
+        value = F.col(f"`{side.columns[0]}`")
+        # With unlike types the kind keeps equal spellings apart; nulls are equal all the same.
+        kind = F.lit(0) if numeric[0] == numeric[1] else F.when(value.isNull(), 0).otherwise(i)
+        text = value if all(numeric) else value.cast("string")
+        sides.append(side.select(kind.alias("_kind"), text.alias("value"), F.lit(i == 0).alias("_a"), F.lit(i == 1).alias("_e")))
+    per_value = sides[0].unionByName(sides[1]).groupBy("_kind", "value").agg(
+        F.bool_or("_a").alias("found"), F.bool_or("_e").alias("expected")
+    )
+    n_different = per_value.select(F.count_if(F.col("found") != F.col("expected"))).scalar()
+    return per_value.select(F.col("value").cast("string").alias("value"), "found", "expected", (n_different == 0).alias("matched"))

@@ -4,7 +4,9 @@ The target keeps the source's seven data columns, two audit stamps
 (``created_at``, ``updated_at``, text 'yyyy-MM-dd HH:mm:ss') and the partition
 keys ``site`` and ``ym``.  A load replaces exactly the (site, ym) partitions
 that receive rows and keeps every other partition, whether the target is a
-folder or a catalog table.  A null site or month is a partition of its own.
+folder or a catalog table.  A null site or month is a partition of its own, and
+so is an empty one: folders hold it under a mark that ``read_target`` removes,
+while catalog tables cannot hold it and refuse such rows.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.config import read_if_written, read_parquet
+from quayside.functions.text import from_partition_text, partition_text
 
 DATA_COLUMNS = (
     "content_info_id",
@@ -68,6 +71,12 @@ def _dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_OVERWRITE_MODE, before)
 
 
+def _refuse_empty(column: str) -> F.Column:
+    """The column; an empty text stops the write, which then replaces nothing."""
+    message = F.lit(f"a catalog table cannot hold an empty {column}: it would turn into null")
+    return F.when(F.col(column) == "", F.raise_error(message).cast("string")).otherwise(F.col(column)).alias(column)
+
+
 def overwrite_partitions(rows: DataFrame, target: str, partition_columns=PARTITION_COLUMNS) -> None:
     """Replace only the partitions of ``target`` that receive rows.
 
@@ -79,16 +88,18 @@ def overwrite_partitions(rows: DataFrame, target: str, partition_columns=PARTITI
     partition is written by a few tasks instead of by every task.
     """
     spark = rows.sparkSession
-    balanced = rows.hint("rebalance", *partition_columns)
     if "/" in target:
+        coded = rows.withColumns({c: partition_text(F.col(c)) for c in partition_columns})
         (
-            balanced.write.mode("overwrite")
+            coded.hint("rebalance", *partition_columns)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_columns)
             .parquet(target)
         )
         return
-    ordered = balanced.select(*spark.table(target).columns)
+    checked = rows.withColumns({c: _refuse_empty(c) for c in partition_columns})
+    ordered = checked.hint("rebalance", *partition_columns).select(*spark.table(target).columns)
     with _dynamic_overwrite(spark):
         ordered.write.insertInto(target, overwrite=True)
 
@@ -101,13 +112,15 @@ def backfill(source: DataFrame, target: str, start_ym: str, end_ym: str, loaded_
 def read_target(spark: SparkSession, target: str) -> DataFrame:
     """A target folder or table, partition columns read as text."""
     if "/" in target:
-        return read_parquet(spark, target, TARGET_SCHEMA).select(*TARGET_COLUMNS)
+        stored = read_parquet(spark, target, TARGET_SCHEMA).select(*TARGET_COLUMNS)
+        return stored.withColumns({c: from_partition_text(F.col(c)) for c in PARTITION_COLUMNS})
     return spark.table(target).select(*TARGET_COLUMNS)
 
 
 def write_target(rows: DataFrame, folder: str) -> None:
     """Create a target folder from rows in target layout."""
-    rows.select(*TARGET_COLUMNS).write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(folder)
+    coded = rows.select(*TARGET_COLUMNS).withColumns({c: partition_text(F.col(c)) for c in PARTITION_COLUMNS})
+    coded.write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(folder)
 
 
 def backfill_by_month(

@@ -1,4 +1,4 @@
-"""Read delivered measurement files: headed CSV text in a legacy charset.
+"""Read delivered measurement files: CSV text in a legacy charset.
 
 Suppliers upload CSV files with a header line, usually GBK-encoded Chinese text,
 some gzip-compressed.  Every field is kept as text until the checks have run,
@@ -10,12 +10,20 @@ folder of whose path) starts with '_' or '.': Hadoop treats those as hidden and
 no file source lists them, even when they are named explicitly.  Such files
 are read line by line inside tasks and parsed with ``from_csv`` using exactly
 the options of the main scan, so both paths give the same rows.
+
+Columns are bound by the names in each file's header.  Tasks read the first
+line of every file, files with the same header are scanned together, and only
+the headers that differ from the usual one reach the caller's process.
 """
 
 from __future__ import annotations
 
+import csv
+import io
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,11 +101,61 @@ def _null_corrupt_fields(df: DataFrame, columns: Iterable[str], corrupt_column:
     corrupt = F.col(corrupt_column)
     return df.select(
         "file_path",
-        *[F.when(corrupt.isNull(), F.col(c)).alias(c) for c in columns],
+        *[F.when(corrupt.isNull(), F.col(f"`{c}`")).alias(c) for c in columns],
         corrupt,
     )
 
 
+def _text_lines(path: str, encoding: str) -> Iterator[str]:
+    """Lines of a plain or gzip-compressed file; blank ones are skipped, as Spark's line reader does."""
+    import pyarrow.fs as pafs
+
+    blank = "".join(chr(c) for c in range(33))
+    if "://" in path:
+        fs, inner = pafs.FileSystem.from_uri(path)
+    else:
+        fs, inner = pafs.LocalFileSystem(), path.removeprefix("file:")
+    with fs.open_input_stream(inner, compression="gzip" if path.endswith(".gz") else None) as raw:
+        # Undecodable bytes become U+FFFD, as in Spark's own decoding.
+        for line in io.TextIOWrapper(raw, encoding=encoding, errors="replace", newline=""):
+            line = line[:-2] if line.endswith("\r\n") else line.removesuffix("\n").removesuffix("\r")
+            if line.strip(blank):
+                yield line
+
+
+def _path_table(spark: SparkSession, paths: list[str]) -> DataFrame:
+    tasks = max(1, min(len(paths), 2 * spark.sparkContext.defaultParallelism))
+    return spark.createDataFrame([(p,) for p in paths], "path string").repartition(tasks)
+
+
+def _by_header(
+    spark: SparkSession, paths: list[str], encoding: str, columns: tuple[str, ...]
+) -> dict[tuple[str, ...], list[str]]:
+    """The files by the column names of their header, with ``columns`` spelt as the caller does.
+
+    A file without any line counts as one with the usual header.
+    """
+    usual = [c.lower() for c in columns]
+
+    def headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [next(csv.reader([next(_text_lines(p, encoding), ",".join(columns))])) for p in batch["path"]]
+            other = [[n.lower() for n in names] != usual for names in found]
+            yield pd.DataFrame({"path": batch["path"], "names": found})[other]
+
+    spelling = dict(zip(usual, columns))
+    unusual = {}
+    for row in _path_table(spark, paths).mapInPandas(headers, "path string, names array<string>").toLocalIterator():
+        names = tuple(spelling.get(n.lower(), n) for n in row["names"])
+        if not set(columns) <= set(names) or len({n.lower() for n in names}) < len(names):
+            raise ValueError(f"the header of {row['path']} must name each of {list(columns)} once: {list(names)}")
+        unusual[row["path"]] = names
+    layouts = defaultdict(list)
+    for path in paths:
+        layouts[unusual.get(path, columns)].append(path)
+    return layouts
+
+
 def read_delivery_files(
     spark: SparkSession,
     paths: list[str],
@@ -105,48 +163,49 @@ def read_delivery_files(
     encoding: str = "GBK",
     columns: Iterable[str] = DELIVERY_COLUMNS,
     corrupt_column: str = CORRUPT_COLUMN,
+    header: bool = True,
 ) -> DataFrame:
     """Read delivered CSV files; one row per data line, every field text.
 
     ``paths`` are the files to read, each ``root`` followed by the logical path
     the delivery listing records.  The result has ``file_path`` (the logical
-    path), the header columns bound by name, and ``corrupt_column`` holding the
-    raw line of any line with the wrong number of fields, whose other fields
-    are then null.  Empty and header-only files give no rows; ``.gz`` files are
-    decompressed.  A file whose header does not name ``columns`` in order makes
-    the read fail instead of binding fields to the wrong names.
+    path), ``columns``, and ``corrupt_column`` holding the raw line of any line
+    with the wrong number of fields, whose other fields are then null.  Empty
+    and header-only files give no rows; ``.gz`` files are decompressed.
+
+    A header may name the columns in any order and have further ones, which
+    are left out; one that lacks a column is an error.  With ``header=False``
+    files start with data, and ``columns`` names their fields in order.
     """
     columns = tuple(columns)
     allow_legacy_charsets(spark)
-    schema = _schema(columns, corrupt_column)
-    options = _csv_options(corrupt_column)
-    visible = [p for p in paths if not is_hidden_path(p)]
-    hidden = [p for p in paths if is_hidden_path(p)]
-
+    layouts = _by_header(spark, paths, encoding, columns) if header and paths else {columns: paths}
     parts = []
-    if visible:
-        reader = (
-            spark.read.schema(schema)
-            .options(**options)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("encoding", encoding)
-            # With pruning, lines with a wrong field count would pass as good ones.
-            .option("columnPruning", False)
-        )
-        with bounded_listing(spark):
-            scan = reader.csv(visible)
-        parts.append(
-            scan.select(
-                _logical_path(F.col("_metadata.file_path"), root).alias("file_path"),
-                *columns,
-                corrupt_column,
+    for names, files in layouts.items():
+        schema = _schema(names, corrupt_column)
+        visible = [p for p in files if not is_hidden_path(p)]
+        hidden = [p for p in files if is_hidden_path(p)]
+        if visible:
+            reader = (
+                spark.read.schema(schema)
+                .options(**_csv_options(corrupt_column))
+                .option("header", header)
+                .option("enforceSchema", not header)
+                .option("encoding", encoding)
+                # With pruning, lines with a wrong field count would pass as good ones.
+                .option("columnPruning", False)
             )
-        )
-    if hidden:
-        parts.append(_read_hidden(spark, hidden, root, encoding, columns, corrupt_column, options))
+            with bounded_listing(spark):
+                scan = reader.csv(visible)
+            path = _logical_path(F.col("_metadata.file_path"), root).alias("file_path")
+            parts.append(scan.select(path, *[F.col(f"`{c}`") for c in columns], corrupt_column))
+        if hidden:
+            parts.append(_read_hidden(spark, hidden, root, encoding, names, corrupt_column, header).select(
+                "file_path", *[F.col(f"`{c}`") for c in columns], corrupt_column
+            ))
     if not parts:
-        return spark.createDataFrame([], T.StructType([T.StructField("file_path", T.StringType())] + schema.fields))
+        fields = [T.StructField("file_path", T.StringType()), *_schema(columns, corrupt_column).fields]
+        return spark.createDataFrame([], T.StructType(fields))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -160,6 +219,7 @@ def read_deliveries(
     encoding: str = "GBK",
     columns: Iterable[str] = DELIVERY_COLUMNS,
     corrupt_column: str = CORRUPT_COLUMN,
+    header: bool = True,
 ) -> DataFrame:
     """Read every file of a delivery listing (a DataFrame with ``file_path``).
 
@@ -168,7 +228,7 @@ def read_deliveries(
     """
     rootp = (root or "").rstrip("/")
     paths = sorted({r.file_path for r in listing.select("file_path").distinct().toLocalIterator()})
-    return read_delivery_files(spark, [rootp + p for p in paths], rootp, encoding, columns, corrupt_column)
+    return read_delivery_files(spark, [rootp + p for p in paths], rootp, encoding, columns, corrupt_column, header)
 
 
 def _read_hidden(
@@ -176,64 +236,21 @@ def _read_hidden(
     paths: list[str],
     root: str,
     encoding: str,
-    columns: tuple[str, ...],
+    names: tuple[str, ...],
     corrupt_column: str,
-    options: dict[str, str],
+    header: bool,
 ) -> DataFrame:
-    header = list(columns)
-
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import csv
-        import io
-
-        import pyarrow.fs as pafs
-
-        blank = "".join(chr(c) for c in range(33))
         for batch in batches:
             for path in batch["path"]:
-                if "://" in path:
-                    fs, inner = pafs.FileSystem.from_uri(path)
-                else:
-                    fs, inner = pafs.LocalFileSystem(), path[len("file:") :] if path.startswith("file:") else path
-                compression = "gzip" if path.endswith(".gz") else None
-                out: list[str] = []
-                seen_header = False
-                with fs.open_input_stream(inner, compression=compression) as raw:
-                    # Undecodable bytes become U+FFFD, as in Spark's own decoding.
-                    text = io.TextIOWrapper(raw, encoding=encoding, errors="replace", newline="")
-                    for line in text:
-                        if line.endswith("\r\n"):
-                            line = line[:-2]
-                        elif line.endswith(("\n", "\r")):
-                            line = line[:-1]
-                        # Spark's line reader skips blank lines, header included.
-                        if not line.strip(blank):
-                            continue
-                        if not seen_header:
-                            seen_header = True
-                            names = next(csv.reader([line]))
-                            if [n.lower() for n in names] != [h.lower() for h in header]:
-                                raise ValueError(f"unexpected header in {path}: {names}")
-                            continue
-                        out.append(line)
-                        if len(out) >= 10000:
-                            yield pd.DataFrame({"path": path, "line": out})
-                            out = []
-                if out:
-                    yield pd.DataFrame({"path": path, "line": out})
-
-    ddl = ", ".join(f"`{c}` string" for c in header) + f", `{corrupt_column}` string"
-    listed = spark.createDataFrame([(p,) for p in paths], "path string").repartition(
-        max(1, min(len(paths), spark.sparkContext.defaultParallelism))
-    )
-    raw = listed.mapInPandas(lines, "path string, line string")
-    parsed = raw.select(
-        F.col("path"),
-        F.from_csv("line", ddl, options).alias("r"),
-    )
-    logical = _below_root(_strip_scheme(F.col("path")), root)
-    return parsed.select(
-        logical.alias("file_path"),
-        *[F.col(f"r.{c}").alias(c) for c in header],
-        F.col(f"r.{corrupt_column}").alias(corrupt_column),
+                data = islice(_text_lines(path, encoding), int(header), None)
+                while some := list(islice(data, 10_000)):
+                    yield pd.DataFrame({"path": path, "line": some})
+
+    schema = _schema(names, corrupt_column)
+    ddl = ", ".join(f"`{c}` string" for c in schema.names)
+    parsed = _path_table(spark, paths).mapInPandas(lines, "path string, line string").select(
+        _below_root(_strip_scheme(F.col("path")), root).alias("file_path"),
+        F.from_csv("line", ddl, _csv_options(corrupt_column)).alias("r"),
     )
+    return parsed.select("file_path", "r.*")

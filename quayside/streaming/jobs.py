@@ -22,17 +22,28 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quayside.config import read_parquet
-from quayside.functions.text import base_name, has_extension, name_prefix, to_decimal, wall_clock
+from quayside.functions.text import (
+    base_name,
+    from_partition_text,
+    has_extension,
+    name_prefix,
+    partition_text,
+    to_decimal,
+    wall_clock,
+)
 
 LINE_SCHEMA = (
     "file_path string, supplier_name string, part_name string, group_no string, sample_numble string, "
     "measure_data string, update_time string, corrupt_record string"
 )
-LISTING_SCHEMA = "file_path string, folder string, file_name string, size_bytes bigint, modified_at timestamp_ntz"
+LISTING_SCHEMA = (
+    "file_path string, folder string, file_name string, size_bytes bigint, modified_at timestamp_ntz, n_lines bigint"
+)
 POST_SCHEMA = (
     "content_info_id bigint, content_platform_id bigint, topic_info_id bigint, poster_id bigint, "
     "post_time timestamp_ntz, content_sequence int, content_detail string, site string, ym string"
 )
+_WRITERS = 4  # tasks that may write one partition of the content table in a micro-batch
 
 
 @contextmanager
@@ -150,9 +161,12 @@ def start_content_ingest(
 
     The file sink records every committed batch in its metadata log, so a
     restarted query neither loses nor repeats rows; readers of ``table_dir``
-    see committed files only.
+    see committed files only (``read_ingested`` also restores empty sites and months).
     """
     posts = spark.readStream.schema(POST_SCHEMA).parquet(incoming_dir)
+    # Few tasks write each partition; the extra key keeps a large one from landing in a single task.
+    spread = F.pmod(F.xxhash64("content_info_id"), F.lit(_WRITERS))
+    posts = posts.withColumns({c: partition_text(F.col(c)) for c in ("site", "ym")}).repartition("site", "ym", spread)
     writer = (
         posts.writeStream.format("parquet")
         .outputMode("append")
@@ -166,42 +180,42 @@ def start_content_ingest(
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_parquet(spark, table_dir, POST_SCHEMA).select(*[f.split()[0] for f in POST_SCHEMA.split(", ")])
+    stored = read_parquet(spark, table_dir, POST_SCHEMA).select(*[f.split()[0] for f in POST_SCHEMA.split(", ")])
+    return stored.withColumns({c: from_partition_text(F.col(c)) for c in ("site", "ym")})
 
 
 # --- delivery value-set verdicts ---------------------------------------------
 
 VERDICT_SCHEMA = "file_path string, extension_ok boolean, matched boolean, n_missing bigint, n_unexpected bigint"
-_STATE_SCHEMA = "hits string, misses string"
+_STATE_SCHEMA = "hits string, misses string, n_seen bigint, n_lines bigint, csv boolean"
 
 
 def _verdicts(n_expected: int):
-    """Per file: gather distinct expected and unexpected values until the listing row arrives."""
+    """Per file: gather distinct values and count lines until the file is listed and complete."""
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        hits, misses = (set(), set())
+        hits, misses, n_seen, n_lines, csv = set(), set(), 0, None, None
         if state.exists:
-            h, m = state.get
-            hits = {tuple(x) for x in json.loads(h)}
-            misses = {tuple(x) for x in json.loads(m)}
-        listed = None
-        for pdf in batches:
-            for kind, value, hit, ext_ok in zip(pdf["kind"], pdf["value"], pdf["hit"], pdf["extension_ok"]):
-                if kind == "file":
-                    listed = bool(ext_ok)
-                else:
-                    v = (None,) if value is None or (isinstance(value, float) and pd.isna(value)) else (value,)
-                    (hits if bool(hit) else misses).add(v)
-        if listed is None:
-            state.update((json.dumps(sorted(hits, key=repr)), json.dumps(sorted(misses, key=repr))))
+            h, m, n_seen, n_lines, csv = state.get
+            hits, misses = set(json.loads(h)), set(json.loads(m))
+        for part in batches:
+            is_file = part["n_lines"].notna()
+            if is_file.any():
+                listed = part[is_file].iloc[0]
+                n_lines, csv = int(listed["n_lines"]), bool(listed["extension_ok"])
+            lines = part[~is_file]
+            n_seen += len(lines)
+            for hit, found in ((True, hits), (False, misses)):
+                values = lines.loc[lines["hit"] == hit, "value"].unique()
+                found.update(None if pd.isna(v) else v for v in values)
+        if n_lines is None or (csv and n_seen < n_lines):
+            state.update((json.dumps(list(hits)), json.dumps(list(misses)), n_seen, n_lines, csv))
             return
         state.remove()
-        if listed:
+        row = (key[0], False, False, None, None)
+        if csv:
             n_missing = n_expected - len(hits)
-            n_unexpected = len(misses)
-            row = (key[0], True, n_missing == 0 and n_unexpected == 0, n_missing, n_unexpected)
-        else:
-            row = (key[0], False, False, None, None)
+            row = (key[0], True, n_missing == 0 and not misses, n_missing, len(misses))
         yield pd.DataFrame(
             [row], columns=["file_path", "extension_ok", "matched", "n_missing", "n_unexpected"]
         ).astype({"n_missing": "Int64", "n_unexpected": "Int64"})
@@ -220,11 +234,11 @@ def start_delivery_checks(
     available_now: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Emit each delivered file's value-set verdict once, as soon as its listing row lands.
+    """Emit each delivered file's value-set verdict once, as soon as the file is complete.
 
-    A file is complete when its listing row has arrived: files are listed
-    once fully written, and their lines land no later than the listing row.
-    Lines are tagged against the expected set with a stream-static join, and
+    A listing row says how many lines its file has (``n_lines``; null counts
+    as none).  The file is complete once that row and so many lines have
+    arrived, in any order and over any number of restarts.  Lines are tagged against the expected set with a stream-static join, and
     per file only the distinct values seen so far are kept as state, which is
     dropped when the verdict is emitted.  ``expected`` has one column
     ``value``; nulls are members like other values.  ``state_partitions``
@@ -240,18 +254,18 @@ def start_delivery_checks(
         .join(exp.withColumn("_hit", F.lit(True)), F.col("value").eqNullSafe(F.col("_e")), "left")
         .select(
             "file_path",
-            F.lit("line").alias("kind"),
             "value",
             F.coalesce(F.col("_hit"), F.lit(False)).alias("hit"),
             F.lit(None).cast("boolean").alias("extension_ok"),
+            F.lit(None).cast("bigint").alias("n_lines"),
         )
     )
     listed = files.select(
         "file_path",
-        F.lit("file").alias("kind"),
         F.lit(None).cast("string").alias("value"),
         F.lit(None).cast("boolean").alias("hit"),
         has_extension("file_name").alias("extension_ok"),
+        F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
     )
     verdicts = tagged.unionByName(listed).groupBy("file_path").applyInPandasWithState(
         _verdicts(n_expected), VERDICT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout

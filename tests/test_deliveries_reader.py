@@ -91,12 +91,34 @@ def test_hidden_file_parses_like_visible_ones(spark, scratch):
     assert sorted(visible, key=repr) == sorted(hidden, key=repr)
 
 
-def test_reordered_header_fails_instead_of_swapping(spark, scratch):
+@pytest.mark.parametrize("prefix", ["", "_"])
+def test_columns_are_bound_by_header_name(spark, scratch, prefix):
+    land = os.path.join(scratch, f"land{prefix}")
+    other = "Part_Name,note,supplier_name,group_no,sample_numble,measure_data,update_time\n"
+    paths = [
+        write(land, f"{prefix}usual.csv", HEADER + "KLM,转向节,1,1,2.5,x\n"),
+        write(land, f"{prefix}other.csv", other + "转向节,n,KLM,1,1,2.5,x\n转向节,KLM,1,1,2.5,x\n"),
+    ]
+    got = rows_by_file(read_delivery_files(spark, paths, root=land))
+    line = ("KLM", "转向节", "1", "1", "2.5", "x", None)
+    assert got == {
+        f"/{prefix}usual.csv": [line],
+        f"/{prefix}other.csv": [line, (None,) * 6 + ("转向节,KLM,1,1,2.5,x",)],
+    }
+
+
+def test_header_without_a_needed_column_fails(spark, scratch):
     land = os.path.join(scratch, "land")
-    swapped = "part_name,supplier_name,group_no,sample_numble,measure_data,update_time\n转向节,KLM,1,1,2.5,x\n"
-    p = write(land, "swapped.csv", swapped)
-    with pytest.raises(Exception):
-        read_delivery_files(spark, [p], root=land).collect()
+    p = write(land, "short.csv", "supplier_name,part_name\nKLM,转向节\n")
+    with pytest.raises(ValueError, match="short.csv"):
+        read_delivery_files(spark, [p], root=land)
+
+
+def test_files_without_header(spark, scratch):
+    land = os.path.join(scratch, "land")
+    paths = [write(land, "a.csv", "1,转\n2,乗\n"), write(land, "_b.csv", "3,\n")]
+    got = rows_by_file(read_delivery_files(spark, paths, root=land, columns=("no", "name"), header=False))
+    assert got == {"/a.csv": [("1", "转", None), ("2", "乗", None)], "/_b.csv": [("3", None, None)]}
 
 
 def test_hidden_compressed_file(spark, scratch):

@@ -99,3 +99,24 @@ def test_new_parquet_folder_refuses_existing(spark, source, scratch):
     with pytest.raises(Exception):
         loading.write_new_parquet(source, folder)
     assert spark.read.parquet(folder).count() == source.count()
+
+
+def test_empty_site_is_not_the_null_site(spark, target):
+    rows = [post(20, "", "201704"), post(21, "__EMPTY__", "201704")]
+    source = spark.createDataFrame(rows, loading.SOURCE_SCHEMA)
+    loading.overwrite_partitions(loading.stamped(source, "L"), target)
+    got = {(r.content_info_id, r.site) for r in loading.read_target(spark, target).where("ym = '201704'").collect()}
+    assert got == {(13, None), (20, ""), (21, "__EMPTY__")}
+
+
+def test_catalog_table_refuses_an_empty_site(spark, target):
+    spark.sql(f"CREATE TABLE strict_target ({loading.TARGET_SCHEMA}) USING parquet PARTITIONED BY (site, ym) LOCATION '{target}'")
+    try:
+        spark.sql("MSCK REPAIR TABLE strict_target")
+        before = ids(loading.read_target(spark, "strict_target"))
+        source = spark.createDataFrame([post(20, "", "201704")], loading.SOURCE_SCHEMA)
+        with pytest.raises(Exception, match="empty site"):
+            loading.overwrite_partitions(loading.stamped(source, "L"), "strict_target")
+        assert ids(loading.read_target(spark, "strict_target")) == before
+    finally:
+        spark.sql("DROP TABLE IF EXISTS strict_target")

@@ -34,7 +34,7 @@ def test_content_ingest_exactly_once(spark, scratch):
     inc, table, ckpt = (os.path.join(scratch, p) for p in ("in", "t", "ckpt"))
     t = dt.datetime(2018, 1, 1)
     rows = [(1, 1, 1, 1, t, 0, "a", "s", "201801"), (1, 1, 1, 1, t, 0, "a", "s", "201801"),
-            (2, 1, 1, None, t, None, None, None, None)]
+            (2, 1, 1, None, t, None, None, None, None), (3, 1, 1, 1, t, 0, "b", "", "")]
     spark.createDataFrame(rows[:2], jobs.POST_SCHEMA).write.parquet(f"{inc}/c=0")
     jobs.run_until_caught_up(jobs.start_content_ingest(spark, inc, table, ckpt))
     # A restart with nothing new adds nothing.
@@ -45,19 +45,24 @@ def test_content_ingest_exactly_once(spark, scratch):
     assert got == sorted(rows, key=repr)
 
 
-def test_delivery_verdict_emitted_once_when_listed(spark, scratch):
+def test_delivery_verdict_emitted_once_when_complete(spark, scratch):
     lines_in, files_in, out, ckpt = (os.path.join(scratch, p) for p in ("l", "f", "o", "c"))
     expected = spark.createDataFrame([("1",), ("2",)], "value string")
-    a, b = "/b/a-x-measuredate-20191201.csv", "/b/b-x-measuredate-20191201.CSV"
-    listing = "file_path string, folder string, file_name string, size_bytes bigint, modified_at timestamp_ntz"
+    a, b, c = "/b/a-x-measuredate-20191201.csv", "/b/b-x-measuredate-20191201.CSV", "/b/c-x-measuredate-20191201.csv"
     t = dt.datetime(2019, 12, 1, 20)
-    lines_df(spark, [(a, "A", "p", "1", "1", "1", "x", None)]).write.parquet(f"{lines_in}/c=0")
-    spark.createDataFrame([], listing).write.parquet(f"{files_in}/c=0")
-    jobs.run_until_caught_up(jobs.start_delivery_checks(spark, lines_in, files_in, expected, out, ckpt))
-    assert jobs.read_verdicts(spark, out).count() == 0
-    lines_df(spark, [(a, "A", "p", "1", None, "1", "x", None)]).write.parquet(f"{lines_in}/c=1")
-    spark.createDataFrame([(a, "/b", a[3:], 10, t), (b, "/b", b[3:], 10, t)], listing).write.parquet(f"{files_in}/c=1")
-    jobs.run_until_caught_up(jobs.start_delivery_checks(spark, lines_in, files_in, expected, out, ckpt))
-    jobs.run_until_caught_up(jobs.start_delivery_checks(spark, lines_in, files_in, expected, out, ckpt))
-    got = sorted(tuple(r) for r in jobs.read_verdicts(spark, out).collect())
-    assert got == [(a, True, False, 1, 1), (b, False, False, None, None)]
+
+    def arrive(n, lines, files):
+        """Let lines (path, sample number) and listing rows (path, line count) land, then run once."""
+        lines_df(spark, [(f, "A", "p", "1", v, "1", "x", None) for f, v in lines]).write.parquet(f"{lines_in}/c={n}")
+        listed = [(f, "/b", f[3:], 10, t, count) for f, count in files]
+        spark.createDataFrame(listed, jobs.LISTING_SCHEMA).write.parquet(f"{files_in}/c={n}")
+        jobs.run_until_caught_up(jobs.start_delivery_checks(spark, lines_in, files_in, expected, out, ckpt))
+        return sorted(tuple(r) for r in jobs.read_verdicts(spark, out).collect())
+
+    # Lines first, the listing between them, and a file whose lines all come late.
+    assert arrive(0, [(a, "1")], []) == []
+    assert arrive(1, [(a, "1")], [(a, 3), (b, 5), (c, 2)]) == [(b, False, False, None, None)]
+    assert arrive(2, [(a, None), (c, "2")], []) == [(a, True, False, 1, 1), (b, False, False, None, None)]
+    done = [(a, True, False, 1, 1), (b, False, False, None, None), (c, True, True, 0, 0)]
+    assert arrive(3, [(c, "1")], []) == done
+    assert arrive(4, [], []) == done

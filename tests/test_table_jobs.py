@@ -2,7 +2,7 @@
 
 import pytest
 
-from quayside.plans import content
+from quayside.plans import audits, content
 from quayside.plans import line_columns as lines
 from quayside.plans import post_columns as posts
 from tests.compare import assert_same
@@ -10,7 +10,7 @@ from tests.compare import assert_same
 
 def cases():
     out = []
-    for module in (content, lines, posts):
+    for module in (audits, content, lines, posts):
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("_"):
                 job_name = name[: -len("_SQL")].lower()
