@@ -10,6 +10,9 @@ occur in several texts matter, and only texts made of them by three quarters.
 3. In a tile, texts in order of size meet those within the size band.  Bitmaps
    of hashed shingles bound the overlap from above; what passes is decided by
    the exact intersection.  Texts already connected are not compared again.
+4. A group too large for one tile is split at random, with one text in all of
+   its tiles.  What that leaves apart is cut into blocks in order of size, and
+   each pair of blocks that can hold similar texts is one more tile.
 
 Equal sets count as one text throughout.
 """
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -33,6 +36,8 @@ SHINGLE = 5
 KEY_BYTES = 5  # beyond the target task, which is part of the hash as well
 BITMAP_WORDS = 16
 TILE_SHINGLES = 2_000_000  # larger groups are split into several tiles
+_HELD = f"length(shared) div {KEY_BYTES}"
+_WEIGHT = f"({_HELD} + {BITMAP_WORDS})"  # a text's share of a tile: its shingles and its bitmap
 _FACTORS = (np.random.default_rng(3).integers(1, 2**62, 16, dtype=np.int64) * 2 + 1).astype(np.uint64)
 _ENTRY, _TEXT = 0, 1
 
@@ -133,19 +138,21 @@ def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def link_tile(tile: pd.DataFrame) -> list[tuple[int, int]]:
-    """Connect the similar texts of a tile (columns node, n, shared, new).
+    """Connect the similar texts of a tile (columns node, n, shared, part, side).
 
-    Returns a link from each text to the least of those it is connected to.
-    Only pairs with at least one ``new`` text are compared.
+    Texts of one ``part`` are connected already.  Texts of side 0 meet all
+    others, those of sides 1 and 2 only the other side.  Returns a link from
+    the least text of each part to the least of those it is connected to.
     """
     tile = tile.sort_values(["n", "node"])
-    nodes, n, new = tile["node"].to_numpy(), tile["n"].to_numpy(), tile["new"].to_numpy(bool)
+    nodes, n, side = tile["node"].to_numpy(), tile["n"].to_numpy(), tile["side"].to_numpy()
     sets = [np.sort(from_bytes(x, KEY_BYTES)) for x in tile["shared"]]
     held, maps = np.array([len(s) for s in sets]), _bitmaps(sets)
-    group = np.arange(len(nodes))
+    parts = pd.factorize(tile["part"])[0]
+    group = parts.copy()
     for i in range(1, len(nodes)):
         at = np.arange(np.searchsorted(n, _least_overlap(n[i])), i)
-        at = at[(group[at] != group[i]) & (new[i] | new[at])]
+        at = at[(group[at] != group[i]) & ((side[i] == 0) | (side[at] != side[i]))]
         # Each differing bit is a member that only one of the two sets has.
         differ = np.bitwise_count(maps[at] ^ maps[i]).sum(axis=1, dtype=np.int64)
         hopeful = enough((held[at] + held[i] - differ) // 2, n[at], n[i])
@@ -155,14 +162,52 @@ def link_tile(tile: pd.DataFrame) -> list[tuple[int, int]]:
             if enough(len(np.intersect1d(sets[i], sets[j], assume_unique=True)), n[i], n[j]):
                 group[group == group[j]] = group[i]
                 at = at[group[at] != group[i]]
-    least = pd.Series(nodes).groupby(group).transform("min").to_numpy()
-    return [(int(a), int(b)) for a, b in zip(nodes, least) if a != b]
+    first, least = (pd.Series(nodes).groupby(x).transform("min").to_numpy() for x in (parts, group))
+    return sorted({(int(a), int(b)) for a, b in zip(first, least) if a != b})
 
 
 def _link(tile: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(link_tile(tile), columns=["a", "b"], dtype="int64")
 
 
+def _link_tiles(texts: DataFrame, *tile: str) -> DataFrame:
+    columns = texts.select(*tile, "node", "n", "shared", "part", "side")
+    return columns.groupBy(*tile).applyInPandas(_link, "a long, b long")
+
+
+def _pair_blocks(split: DataFrame, found: DataFrame) -> DataFrame:
+    """Tiles (root, a, b) that bring together what ``found`` left apart in split groups.
+
+    A group's texts that are connected to its root, and the others, are cut into
+    blocks of half a tile by size.  The others' blocks meet each block with
+    sizes in reach, so a tile never holds more than two blocks.
+    """
+    # A set of n with this many shared members is like no set above ``reach``.
+    texts = split.selectExpr("root", "node", "n", f"7 * ({_HELD}) div 3 - n reach", f"{_WEIGHT} weight")
+    texts = texts.join(found.withColumnRenamed("root", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
+    texts = settle(texts.withColumn("apart", F.col("part") != F.col("root")))
+    sizes = texts.groupBy("root", "apart", "n").agg(F.sum("weight").alias("total"))
+    upto = F.sum("total").over(Window.partitionBy("root", "apart").orderBy("n"))
+    sizes = sizes.withColumn("before", upto - F.col("total"))
+    # Texts of one size are spread evenly over the blocks that their size takes up.
+    spread = F.expr("pmod(xxhash64(node, 1), 1000003) / 1000003")
+    block = F.floor((F.col("before") + F.col("total") * spread) / (TILE_SHINGLES / 2))
+    texts = texts.join(sizes, ["root", "apart", "n"]).select(
+        "root", "node", "n", "part", "reach", F.when(F.col("apart"), block).otherwise(-1 - block).alias("block")
+    )
+    texts = settle(texts)
+    blocks = texts.groupBy("root", "block").agg(F.min("n").alias("least"), F.max("reach").alias("most"))
+    a, b = (blocks.select("root", *[F.col(c).alias(f"{c}_{x}") for c in ("block", "least", "most")]) for x in "ab")
+    pairs = a.join(b, "root").where("block_a >= 0 and block_b <= block_a and least_a <= most_b and least_b <= most_a")
+    sides = """explode(if(block_a = block_b,
+        array(named_struct('side', 0, 'block', block_a, 'least', least_a, 'most', most_a)),
+        array(named_struct('side', 1, 'block', block_a, 'least', least_b, 'most', most_b),
+              named_struct('side', 2, 'block', block_b, 'least', least_a, 'most', most_a)))) s"""
+    sides = pairs.selectExpr("root", "block_a a", "block_b b", sides).select("root", "a", "b", "s.*")
+    met = texts.join(sides, ["root", "block"]).where("n <= most and least <= reach")
+    return met.select("root", "a", "b", "node", "n", "part", "side").join(split.select("node", "shared"), "node")
+
+
 def _links(texts: DataFrame) -> DataFrame:
     """Links (a, b) between distinct sets (node, n, shared), enough to connect all similar ones."""
     entries = texts.mapInArrow(_rare, "key long, node long")
@@ -170,31 +215,19 @@ def _links(texts: DataFrame) -> DataFrame:
     groups = connected_components(stars.selectExpr("node a", "b").distinct())
     grouped = texts.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     sized = grouped.groupBy("root").agg(
-        F.count("*").alias("texts"), F.ceil(F.sum(F.length("shared") / KEY_BYTES) / TILE_SHINGLES).alias("tiles")
+        F.count("*").alias("texts"), F.ceil(F.sum(F.expr(_WEIGHT)) / TILE_SHINGLES).alias("tiles")
     ).where("texts > 1")
     grouped = settle(grouped.join(sized, "root").select("root", "tiles", "node", "n", "shared"))
     own = F.pmod(F.xxhash64("node"), F.col("tiles"))
-    members = grouped.withColumn("tile", own)
-    # The first text of a split group is in all of its tiles, which connects what is like it.
-    everywhere = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    members = grouped.withColumn("tile", own).withColumn("part", F.col("node")).withColumn("side", F.lit(0))
     split = grouped.where("tiles > 1")
     if split.isEmpty():
-        tiles = members.withColumn("new", F.lit(True)).groupBy("root", "tile")
-        return tiles.applyInPandas(_link, "a long, b long")
-    pivots = split.join(split.groupBy("root").agg(F.min("node").alias("node")), ["root", "node"], "left_semi")
-    tiles = members.unionByName(pivots.withColumn("tile", everywhere).where(F.col("tile") != own))
-    links = settle(
-        tiles.select("root", "tile", "node", "n", "shared", F.lit(True).alias("new")).groupBy("root", "tile").applyInPandas(_link, "a long, b long")
-    )
-    # Texts of split groups not yet connected to it then meet all tiles.
-    found = connected_components(links)
-    named = split.join(found.withColumnRenamed("root", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
-    heads = named.join(pivots.select("node"), "node", "left_semi").select("root", "part")
-    rest = named.join(heads, ["root", "part"], "left_anti").select(*split.columns)
-    again = members.where("tiles > 1").join(rest.select("root").distinct(), "root", "left_semi").withColumn("new", F.lit(False))
-    again = again.unionByName(rest.withColumn("tile", everywhere).withColumn("new", F.lit(True)))
-    again = again.groupBy("root", "tile", "node").agg(F.first("n").alias("n"), F.first("shared").alias("shared"), F.max("new").alias("new"))
-    return links.union(again.groupBy("root", "tile").applyInPandas(_link, "a long, b long"))
+        return _link_tiles(members, "root", "tile")
+    # The root of a split group is in all of its tiles, which connects what is like it.
+    everywhere = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    roots = members.where("tiles > 1 and node = root").withColumn("tile", everywhere).where(F.col("tile") != own)
+    links = settle(_link_tiles(members.unionByName(roots), "root", "tile"))
+    return links.union(_link_tiles(_pair_blocks(split, connected_components(links)), "root", "a", "b"))
 
 
 def group_similar(docs: DataFrame, text: str = "text", id: str = "doc_id") -> DataFrame:
