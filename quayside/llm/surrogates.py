@@ -4,8 +4,10 @@ E-mail addresses, phone numbers, card numbers, IP addresses and titled names
 are found by pattern.  Each value gets a surrogate computed from a secret key:
 the same everywhere in the corpus, with its letters, digits and signs in the
 same places, and for names of the same script and gender.  Different values
-never share a surrogate, and no surrogate is a value that occurs.  Values that
-clash draw again until none do.  All steps are DataFrame operations.
+never share a surrogate, and no surrogate is a value that occurs.  Names are
+drawn word by word, so that people keep their surname throughout.  Values that
+clash draw again until none do; made-up names and addresses grow with each
+attempt, so that there are always enough.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 _LATIN = ["ba", "co", "da", "fe", "ga", "ho", "ja", "ke", "la", "mo", "na", "pe", "ra", "so", "ta", "vi"]
 _CYRILLIC = ["ба", "во", "да", "фе", "га", "хо", "жа", "ке", "ла", "мо", "на", "пе", "ра", "со", "та", "ви"]
 
+SAME_FORMAT_TRIES = 4  # after so many clashes an address may change its format
+
 
 def _sql(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -57,37 +61,35 @@ def _checksum(digits: str) -> str:
 
 
 def _name() -> str:
-    """SQL: a title with made-up names; given names end in -a or -n by the title's gender."""
+    """SQL: a made-up name, longer with each attempt; given names end in -na or -n by gender."""
     def word(syllables: list[str], female: str, male: str) -> str:
         table = "array(" + ", ".join(map(_sql, syllables)) + ")"
-        spelt = f"array_join(transform(sequence(1, 3), k -> get({table}, cast(conv(substr(w.h, k, 1), 16, 10) as int))), '')"
-        ending = f"if(i < size(words) - 1, if(value rlike '^({FEMALE})', {_sql(female)}, {_sql(male)}), '')"
-        return f"initcap(concat({spelt}, {ending}))"
+        spelt = f"array_join(transform(sequence(1, 3 + attempt), k -> get({table}, cast(conv(substr(h, k, 1), 16, 10) as int))), '')"
+        return f"initcap(concat({spelt}, case kind when 'woman' then {_sql(female)} when 'man' then {_sql(male)} else '' end))"
 
-    return f"""array_join(transform(words, (w, i) -> if(i = 0, w.word,
-        if(w.word rlike '[\\\\u0400-\\\\u04FF]', {word(_CYRILLIC, "на", "н")}, {word(_LATIN, "na", "n")}))), ' ')"""
+    return f"if(value rlike '[\\u0400-\\u04FF]', {word(_CYRILLIC, 'на', 'н')}, {word(_LATIN, 'na', 'n')})"
 
 
 def _draw(values: DataFrame, key: str) -> DataFrame:
     """Add column ``surrogate`` to (kind, value, attempt)."""
     drawn = (
         values.withColumn("h", F.sha2(F.concat_ws("|", F.lit(key), "value", "attempt"), 256))
-        # Names are drawn word by word, so that people keep their surname throughout.
-        .withColumn("words", F.transform(F.split("value", " "), lambda w: F.struct(
-            w.alias("word"), F.sha2(F.concat_ws("|", F.lit(key), w, "attempt"), 256).alias("h"))))
         .withColumn("top", F.substring_index("value", ".", -1))
         .withColumn("card", F.expr(f"if(kind = 'card', {_same_format('1')}, null)"))
     )
     # The last digit of a card number keeps its checksum, so valid numbers stay valid.
     off = f"({_checksum('value')} + 10 - {_checksum('concat(left(card, length(card) - 1), 0)')}) % 10"
     octet = "1 + conv(substr(h, {at}, 4), 16, 10) % 254"
+    # Addresses with few or no characters to replace soon run out of others of their format.
+    few = f"attempt >= {SAME_FORMAT_TRIES} or not left(value, length(value) - length(top)) rlike '[0-9A-Za-z]'"
     return drawn.withColumn(
         "surrogate",
         F.expr(f"""case kind
             when 'card' then concat(left(card, length(card) - 1), cast({off} as string))
             when 'ip' then concat_ws('.', {", ".join(f"cast({octet.format(at=at)} as string)" for at in (1, 5, 9, 13))})
             when 'phone' then {_same_format("if(value like '+%', 2, 0)")}
-            when 'email' then concat(left({_same_format()}, length(value) - length(top)), top)
+            when 'email' then if({few}, concat(left(h, 8 + attempt), '@', right(h, 8), '.', top),
+                concat(left({_same_format()}, length(value) - length(top)), top))
             else {_name()} end"""),
     ).select("kind", "value", "attempt", "surrogate")
 
@@ -100,22 +102,41 @@ def has_personal_data(text: Column) -> Column:
     return F.coalesce(maybe & text.rlike(ANY), F.lit(False))
 
 
-def choose_surrogates(values: DataFrame, key: str) -> DataFrame:
-    """(value, surrogate) for distinct (kind, value), without clashes.
+def _draw_apart(values: DataFrame, key: str) -> DataFrame:
+    """(kind, value, surrogate) for distinct (kind, value), without clashes.
 
-    Of several values with one surrogate the least keeps it.  The others, and
-    those whose surrogate is a value itself, draw again.
+    Of several values of a kind with one surrogate the least keeps it.  The
+    others, and those whose surrogate is a value itself, draw again.
     """
     drawn = settle(_draw(values.withColumn("attempt", F.lit(0)), key))
     while True:
-        owner = drawn.groupBy("surrogate").agg(F.min("value").alias("owner"))
-        real = drawn.select(F.col("value").alias("surrogate"), F.lit(True).alias("real"))
-        judged = drawn.join(owner, "surrogate").join(real, "surrogate", "left")
+        owner = drawn.groupBy("kind", "surrogate").agg(F.min("value").alias("owner"))
+        real = drawn.select(F.col("value").alias("surrogate"), F.lit(True).alias("real")).distinct()
+        judged = drawn.join(owner, ["kind", "surrogate"]).join(real, "surrogate", "left")
         clash = F.col("real").isNotNull() | (F.col("owner") != F.col("value"))
         again = settle(judged.where(clash).select("kind", "value", (F.col("attempt") + 1).alias("attempt")))
         if again.isEmpty():
-            return drawn.select("value", "surrogate")
-        drawn = settle(drawn.join(again, "value", "left_anti").unionByName(_draw(again, key)))
+            return drawn.select("kind", "value", "surrogate")
+        drawn = settle(drawn.join(again, ["kind", "value"], "left_anti").unionByName(_draw(again, key)))
+
+
+def choose_surrogates(values: DataFrame, key: str) -> DataFrame:
+    """(value, surrogate) for distinct (kind, value), without clashes.
+
+    The words of a name after its title each have their own surrogate.
+    """
+    role = F.expr(f"""case when at = size(words) - 1 then 'surname'
+        when value rlike '^({FEMALE})' then 'woman' else 'man' end""")
+    names = values.where("kind = 'name'").withColumn("words", F.split("value", " "))
+    names = names.select("value", "words", F.posexplode("words").alias("at", "word")).where("at > 0")
+    names = names.select("value", "at", role.alias("kind"), "word")
+    parts = names.select("kind", F.col("word").alias("value")).distinct()
+    drawn = _draw_apart(values.where("kind != 'name'").select("kind", "value").unionByName(parts), key)
+    renamed = names.join(drawn.withColumnRenamed("value", "word"), ["kind", "word"]).groupBy("value").agg(
+        F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("new"))
+    whole = F.concat_ws(" ", F.substring_index("value", " ", 1), F.array_join("new.surrogate", " "))
+    return drawn.where("kind not in ('surname', 'woman', 'man')").select("value", "surrogate").unionByName(
+        renamed.select("value", whole.alias("surrogate")))
 
 
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:

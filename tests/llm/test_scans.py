@@ -118,3 +118,17 @@ def test_clashing_surrogates_draw_again(spark):
         got = surrogates.choose_surrogates(rows, "k").collect()
         real, new = {r.value for r in got}, {r.surrogate for r in got}
         assert len(got) == len(real) == len(new) and not real & new
+
+
+def test_surrogates_never_run_out(spark):
+    # Made-up surnames, more than there are names of three syllables, and addresses with next to nothing to replace.
+    names = spark.range(5000).selectExpr("'name' kind", "concat('Mr. ', initcap(translate(conv(id, 10, 16), '0123456789', 'ghijklmnop')), 'x') value")
+    whole = names.limit(500).selectExpr("kind", "replace(value, 'Mr. ', 'Mr. John ') value")
+    short = spark.range(20).selectExpr("'email' kind", "concat(id div 5, '@', id % 5, '.com') value")
+    odd = spark.createDataFrame([("email", "_@-.com"), ("email", "%@-.com")], "kind string, value string")
+    more = spark.range(60).selectExpr("'email' kind", "concat('_', id div 10, '@', id % 10, '.com') value")
+    got = {r.value: r.surrogate for r in surrogates.choose_surrogates(names.union(whole).union(short).union(odd).union(more), "k").collect()}
+    assert len(got) == 5582 == len(set(got.values())) and not set(got) & set(got.values())
+    for value, new in got.items():
+        if value.startswith("Mr. John "):
+            assert new.split(" ")[-1] == got[value.replace("John ", "")].split(" ")[-1]
