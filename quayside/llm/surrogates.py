@@ -18,13 +18,29 @@ from pyspark.sql import functions as F
 from quayside.llm.common import settle
 
 # Titles and the gender they tell; an optional dot follows.
-MALE, FEMALE = "Mr|Herr|Señor|Monsieur|Господин", "Mrs|Ms|Miss|Frau|Señora|Madame|Госпожа"
+MALE = "Mr|Mister|Sir|Herrn|Herr|Señor|Sr|Monsieur|Господин"
+FEMALE = "Mrs|Ms|Miss|Madam|Frau|Señorita|Señora|Srta|Sra|Madame|Mme|Mademoiselle|Mlle|Госпожа"
+NEUTRAL = "Dr|Doctor|Doktor|Docteur|Doctora|Dra|Prof|Professor|Professeur|Profesor|Profesora|Доктор|Профессор"
+TITLES = f"(?:{FEMALE}|{MALE}|{NEUTRAL})"
+_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:[-'’]?\p{Lu}\p{Ll}+)*+"
+# Card numbers in groups; they count only with a valid checksum.
+_GROUPED = "|".join(rf"\d{{4}}(?:{x}\d{{4}}){{2}}{x}\d{{1,4}}(?:{x}\d{{3}})?|\d{{4}}{x}\d{{6}}{x}\d{{4,5}}" for x in " -")
+# Phone numbers after a country code, and national ones: the digits of each group.
+_ABROAD = "|".join([
+    r"\d{7,12}", r"(?:\(0\) ?)?\(?\d{2,5}\)?[ /.-]\d{5,8}", r"(?:\(0\) ?)?\d(?:[ .-]\d{2}){4}", r"\d{2,3}[ .-]\d{3}(?:[ .-]\d{2}){2}",
+    r"(?:\(0\) ?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]\d{3,4}",
+])
+_NATIONAL = "|".join([
+    r"0\d(?:[ .-]\d{2}){4}", r"\(0\d{2,4}\) ?\d{5,8}", r"0\d{2,4}[ /-]\d{6,8}", r"\(?0\d{2,4}\)?[ -]\d{3,4}[ -]\d{3,4}",
+    r"[89]\d[ .-]\d{3}(?:[ .-]\d{2}){2}", r"[6-9]\d{2}(?:[ .-]\d{2}){3}", r"[67]\d{2} \d{3} \d{3}(?! \d{3})",
+])
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
-    "card": r"(?<![\d.,-])\d{13,19}(?!\d)",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
-    "name": rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "card": rf"(?<![\d.,-])(?:\d{{13,19}}|{_GROUPED})(?!\d)",
+    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+    rf"|(?<![\w+])\+\d{{1,3}}[ .-]?(?:{_ABROAD})(?!\d)|(?<![\w+.,/-])(?<!\d )(?:{_NATIONAL})(?![\d/-]|[.,]\d)",
+    "name": rf"(?<!\p{{L}}){TITLES}(?:\.? {TITLES})*+\.? {_NAME}(?: {_NAME})?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # Syllables of made-up names, one for each hex digit, and how given names end.
@@ -55,8 +71,8 @@ def _same_format(keep: str = "0") -> str:
 
 
 def _checksum(digits: str) -> str:
-    """SQL: the Luhn sum of a card number, modulo ten."""
-    return f"""aggregate(transform(split(reverse({digits}), ''), (c, i) -> try_cast(c as int) * (1 + i % 2)),
+    """SQL: the Luhn sum of a card number, modulo ten; spaces and hyphens do not count."""
+    return f"""aggregate(transform(split(reverse(translate({digits}, ' -', '')), ''), (c, i) -> try_cast(c as int) * (1 + i % 2)),
         0L, (a, d) -> a + d div 10 + d % 10) % 10"""
 
 
@@ -87,7 +103,7 @@ def _draw(values: DataFrame, key: str) -> DataFrame:
         F.expr(f"""case kind
             when 'card' then concat(left(card, length(card) - 1), cast({off} as string))
             when 'ip' then concat_ws('.', {", ".join(f"cast({octet.format(at=at)} as string)" for at in (1, 5, 9, 13))})
-            when 'phone' then {_same_format("if(value like '+%', 2, 0)")}
+            when 'phone' then {_same_format("length(regexp_extract(value, '^([+][0-9]{1,2}|[(]?0|)', 0))")}
             when 'email' then if({few}, concat(left(h, 8 + attempt), '@', right(h, 8), '.', top),
                 concat(left({_same_format()}, length(value) - length(top)), top))
             else {_name()} end"""),
@@ -97,7 +113,7 @@ def _draw(values: DataFrame, key: str) -> DataFrame:
 def has_personal_data(text: Column) -> Column:
     """Whether a text has any such value.  Most have no digit, @ or title, and skip the long pattern."""
     maybe = text.rlike("[0-9@]")
-    for title in f"{MALE}|{FEMALE}".split("|"):
+    for title in f"{MALE}|{FEMALE}|{NEUTRAL}".split("|"):
         maybe = maybe | text.contains(title)
     return F.coalesce(maybe & text.rlike(ANY), F.lit(False))
 
@@ -123,19 +139,21 @@ def _draw_apart(values: DataFrame, key: str) -> DataFrame:
 def choose_surrogates(values: DataFrame, key: str) -> DataFrame:
     """(value, surrogate) for distinct (kind, value), without clashes.
 
-    The words of a name after its title each have their own surrogate.
+    The words of a name after its titles each have their own surrogate.
     """
     role = F.expr(f"""case when at = size(words) - 1 then 'surname'
-        when value rlike '^({FEMALE})' then 'woman' else 'man' end""")
-    names = values.where("kind = 'name'").withColumn("words", F.split("value", " "))
-    names = names.select("value", "words", F.posexplode("words").alias("at", "word")).where("at > 0")
-    names = names.select("value", "at", role.alias("kind"), "word")
+        when value rlike '^({FEMALE})[. ]' then 'woman' when value rlike '^({MALE})[. ]' then 'man' else 'given' end""")
+    names = values.where("kind = 'name'")
+    names = names.withColumn("titles", F.regexp_extract("value", rf"^{TITLES}(?:\.? {TITLES})*+\.? ", 0))
+    names = names.withColumn("words", F.split(F.expr("substr(value, length(titles) + 1)"), " "))
+    names = names.select("value", "titles", "words", F.posexplode("words").alias("at", "word"))
+    names = names.select("value", "titles", "at", role.alias("kind"), "word")
     parts = names.select("kind", F.col("word").alias("value")).distinct()
     drawn = _draw_apart(values.where("kind != 'name'").select("kind", "value").unionByName(parts), key)
-    renamed = names.join(drawn.withColumnRenamed("value", "word"), ["kind", "word"]).groupBy("value").agg(
+    renamed = names.join(drawn.withColumnRenamed("value", "word"), ["kind", "word"]).groupBy("value", "titles").agg(
         F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("new"))
-    whole = F.concat_ws(" ", F.substring_index("value", " ", 1), F.array_join("new.surrogate", " "))
-    return drawn.where("kind not in ('surname', 'woman', 'man')").select("value", "surrogate").unionByName(
+    whole = F.concat("titles", F.array_join("new.surrogate", " "))
+    return drawn.where("kind not in ('surname', 'woman', 'man', 'given')").select("value", "surrogate").unionByName(
         renamed.select("value", whole.alias("surrogate")))
 
 
@@ -152,14 +170,16 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
         F.xxhash64(text).alias("_text"), F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))).alias("value")
     )
     found = settle(found.distinct())
-    chosen = choose_surrogates(found.select(_kind(F.col("value")).alias("kind"), "value").distinct(), key)
-    by_text = found.join(chosen, "value").groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("new"))
+    values = found.select(_kind(F.col("value")).alias("kind"), "value").distinct()
+    no_card = F.expr(f"kind = 'card' and value rlike '[ -]' and {_checksum('value')} != 0")
+    chosen = choose_surrogates(values.where(~no_card), key)
+    by_text = found.join(chosen, "value", "left").groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("new"))
     # What stands between the values, each part followed by the next surrogate.
     changed = (
         docs.where(has).select(*columns, F.xxhash64(text).alias("_text")).join(by_text, "_text")
         .withColumn("old", F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
         .withColumn(text, F.array_join(F.transform(
-            F.split(text, ANY, -1), lambda part, i: F.concat(part, F.coalesce(F.element_at("new", F.get("old", i)), F.lit("")))), ""))
-        .select(*columns, F.size("old").cast("long").alias("n_replaced"))
+            F.split(text, ANY, -1), lambda part, i: F.concat(part, F.coalesce(F.element_at("new", F.get("old", i)), F.get("old", i), F.lit("")))), ""))
+        .select(*columns, F.size(F.filter("old", lambda x: F.element_at("new", x).isNotNull())).cast("long").alias("n_replaced"))
     )
     return docs.where(~has).select(*columns, F.lit(0).cast("long").alias("n_replaced")).unionByName(changed)

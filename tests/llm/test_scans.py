@@ -132,3 +132,18 @@ def test_surrogates_never_run_out(spark):
     for value, new in got.items():
         if value.startswith("Mr. John "):
             assert new.split(" ")[-1] == got[value.replace("John ", "")].split(" ")[-1]
+
+
+def test_common_formats_of_personal_data(spark):
+    # Made-up numbers and people.
+    private = ["4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005", "+49 30 12345678", "01 23 45 67 89", "+34 612 345 678",
+               "+33 1 23 45 67 89", "030 12345678", "+44 20 7946 0958", "612 345 678", "+4915112345678", "Dr. Smith", "Herr Dr. Müller", "Prof. Anna O'Brien-Jones"]
+    public = ["4111 1111 1111 1112", "1 234 567 890", "2023-01-15 10:20", "1.234.567", "pages 100 200 300", "Drive Home", "10 20 30 40 50"]
+    rows = spark.createDataFrame(list(enumerate(f"see {x}, then" for x in private + public)), "doc_id int, text string")
+    got = [(r.text, r.n_replaced) for r in surrogates.replace_personal_data(rows, "k").orderBy("doc_id").collect()]
+    for value, (text, n) in zip(private, got):
+        new = text.removeprefix("see ").removesuffix(", then")
+        assert n == 1 and new != value and re.sub(r"\w+", "", new)[:1] == re.sub(r"\w+", "", value)[:1], (value, text)
+        if value[0] in "+0346":
+            assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", value)
+    assert got[len(private):] == [(f"see {x}, then", 0) for x in public]
