@@ -24,25 +24,49 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 LEAST_ASSIGNED = 6
 
-KINDS = ("assign", "access", "hex", "entropy_hex", "entropy_mixed")
+KINDS = ("assign", "access", "hex", "entropy_hex", "entropy_mixed", "entropy_letters")
 WINDOW = 20
 # Bits per character of a window.  Random hex digits reach about 3.3, random
-# letters and digits about 4.1; words and counters stay below.
-THRESHOLDS = {"entropy_hex": 2.9, "entropy_mixed": 3.6}
+# letters and digits about 4.1; words and counters stay below.  Long words come
+# close to random letters, so these must also be spelt unlike words.
+THRESHOLDS = {"entropy_hex": 2.9, "entropy_mixed": 3.6, "entropy_letters": 3.4}
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
-# Strings that look random but are public: UUIDs, and placeholders of manuals.
+_LETTERS = re.compile(r"[A-Za-z]{%d,}" % WINDOW)
+_CAPITAL = re.compile(r"[a-z](?=[A-Z])")
+# Strings that look random but are public: UUIDs, placeholders of manuals, and the alphabet.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"(?i:.*(example|placeholder|changeme|dummy).*)",
+    r"(?i:.*(example|placeholder|changeme|dummy|abcdefghijkl).*)",
 )
 _BITS = [0.0] + [c * log2(c) for c in range(1, WINDOW + 1)]
 
 
-def _class(run: str) -> str | None:
-    """The character class of a candidate; None for plain words and numbers."""
-    if not re.search(r"\d", run) or not re.search(r"[A-Za-z]", run):
-        return None
-    return "entropy_hex" if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", run) else "entropy_mixed"
+def _unlike_words(run: str) -> bool:
+    """Whether capitals follow small letters more often than in joined words, or vowels are few."""
+    return 5 * len(_CAPITAL.findall(run)) > len(run) or 4 * len(re.findall("[aeiouAEIOU]", run)) < len(run)
+
+
+def _classed(run: str) -> list[tuple[str, int, str]]:
+    """(character class, start, part) of what may be random in a candidate; nothing for plain words and numbers."""
+    if not re.search(r"[A-Za-z]", run):
+        return []
+    if not re.search(r"\d", run):
+        return [("entropy_letters", m.start(), m[0]) for m in _LETTERS.finditer(run) if _unlike_words(m[0])]
+    return [("entropy_hex" if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", run) else "entropy_mixed", 0, run)]
+
+
+def _not_allowed(run: str, allowed: tuple[str, ...]) -> list[tuple[int, str]]:
+    """(start, part) of a candidate without what is allow-listed: a name or folder does not cover the key beside it."""
+    def public(part: str) -> bool:
+        return any(re.fullmatch(a, part) for a in allowed)
+
+    if not public(run):
+        return [(0, run)]
+    parts = []
+    for value in re.finditer(r"[^=]+", run):
+        found = re.finditer(r"[^/_]+", value[0]) if public(value[0]) else [re.match(r".*", value[0])]
+        parts += [(value.start() + m.start(), m[0]) for m in found if len(m[0]) >= WINDOW and not public(m[0])]
+    return parts
 
 
 def random_spans(run: str, least: float, window: int = WINDOW) -> list[tuple[int, int]]:
@@ -76,13 +100,12 @@ def secrets_in(text: str | None, allowed: tuple[str, ...] = ALLOWED) -> list[tup
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     known = sorted((start, end) for _, start, end in found)
     for m in _CANDIDATE.finditer(text):
-        kind = _class(m[0])
-        if not kind or any(re.fullmatch(a, m[0]) for a in allowed):
-            continue
-        for start, end in random_spans(m[0], THRESHOLDS[kind]):
-            start, end = start + m.start(), end + m.start()
-            if not any(a < end and start < b for a, b in known):
-                found.append((kind, start, end))
+        parts = [(kind, at + first, part) for at, rest in _not_allowed(m[0], allowed) for kind, first, part in _classed(rest)]
+        for kind, at, part in parts:
+            for start, end in random_spans(part, THRESHOLDS[kind]):
+                start, end = start + m.start() + at, end + m.start() + at
+                if not any(a < end and start < b for a, b in known):
+                    found.append((kind, start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 

@@ -36,6 +36,20 @@ def test_entropy_follows_the_window():
     assert secret_scan.secrets_in("123e4567-e89b-12d3-a456-426614174000") == []
 
 
+def test_random_letters_and_keys_beside_allowed_words():
+    letters, mixed = "qZwXkRtBvNmLpHsDfGjKcVyT", "Zk3Qp9Xw7Lm2Vt8Rb5HnYc4D"  # made-up keys
+    for text, kind, key in (
+        (f"the {letters} end", "entropy_letters", letters), (f"example_key={mixed}", "entropy_mixed", mixed),
+        (f"example_{mixed}", "entropy_mixed", mixed), (f"/dummy/{letters}", "entropy_letters", letters),
+    ):
+        assert [(k, text[a:b]) for k, a, b in secret_scan.secrets_in(text)] == [(kind, key)]
+    for text in (
+        "getElementsByClassNameAndAttribute", "Donaudampfschifffahrtsgesellschaft", "abcdefghijklmnopqrstuvwxyz", "well-known-and-documented-things",
+        "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "id_example=123e4567-e89b-12d3-a456-426614174000",
+    ):
+        assert secret_scan.secrets_in(text) == []
+
+
 def test_masked_secrets(spark):
     rows = spark.createDataFrame([("token=abc123def end",), (None,)], "text string")
     assert [r[0] for r in secret_scan.mask_secrets(rows).collect()] == ["[secret] end", None]
