@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from quayside.config import read_table
 from quayside.llm import (
     contamination,
+    hard_negatives,
     language_model,
+    lexical_search,
     line_dedup,
     mixing,
     quality_classifier,
@@ -17,6 +19,7 @@ from quayside.llm import (
     secret_scan,
     shingle_join,
     surrogates,
+    toxicity,
 )
 
 
@@ -100,3 +103,29 @@ def private_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its text with personal data replaced, and how many values were."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, key="corpus")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by the words they share."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def confusing_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding.
+
+    Every seventh row gets the next label first: wrong labels put some very
+    similar rows on the other side, as they do in real training data.
+    """
+    vectors = read_table(spark, data_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its probability of being toxic, learnt from four fifths of the labels."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(~held_out)
+    return toxicity.score(docs.select("doc_id", "text"), labelled).select(
+        "doc_id", held_out.alias("held_out"), F.col("p_toxic").alias("score"), (F.col("p_toxic") >= 0.5).cast("int").alias("predicted")
+    )
