@@ -123,9 +123,8 @@ def confusing_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its probability of being toxic, learnt from four fifths of the labels."""
-    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    docs, labels = read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(~held_out)
-    return toxicity.score(docs.select("doc_id", "text"), labelled).select(
+    return toxicity.score(docs, labels.where(~held_out)).select(
         "doc_id", held_out.alias("held_out"), F.col("p_toxic").alias("score"), (F.col("p_toxic") >= 0.5).cast("int").alias("predicted")
     )

@@ -79,21 +79,28 @@ def _trainer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"at": at.astype(np.int64), "weight": weight})
 
 
-def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", sample_rows: int = SAMPLE_ROWS,
-        sample_chars: int = SAMPLE_CHARS) -> tuple[np.ndarray, np.ndarray]:
-    """Train on the rows whose label is 0 or 1, or on a sample of about ``sample_rows`` of them.
+def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", toxic: str = "toxic",
+        sample_rows: int = SAMPLE_ROWS, sample_chars: int = SAMPLE_CHARS) -> tuple[np.ndarray, np.ndarray]:
+    """Train on the documents whose label is 0 or 1, or on a sample of about ``sample_rows`` of them.
 
     Fewer are taken if their texts would hold more than ``sample_chars``
-    characters.  The sample is drawn by a hash of text and label, so a rerun
-    draws the same one.  Without labelled rows every text gets probability 0.5.
+    characters.  The sample is drawn by a hash of the id, so a rerun draws the
+    same one.  A document with both labels counts as toxic.  Without labelled
+    documents every text gets probability 0.5.
     """
-    rows = labelled.select(F.coalesce(text, F.lit("")).alias("text"), F.col(toxic).cast("int").alias("toxic")).where("toxic in (0, 1)")
-    n, chars = rows.agg(F.count("*"), F.sum(F.length("text"))).first()
-    share = min(1.0, sample_rows / max(n, 1), sample_chars / max(chars or 0, 1))
-    draw = F.xxhash64("text", "toxic")
-    sample = rows.where(F.pmod(draw, F.lit(1 << 30)) < share * (1 << 30)).select(draw.alias("draw"), _packed("text").alias("x"), "toxic")
-    # The sample is bounded, and the steps of training follow one another, so one task takes all of it.
-    model = sample.repartition(1).sortWithinPartitions("draw", "x", "toxic").mapInArrow(_trainer, "at long, weight double").collect()
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
+    known = labels.select(F.col(id).alias("id"), F.col(toxic).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    known = known.groupBy("id").agg(F.max("toxic").alias("toxic"))
+    share = min(1.0, sample_rows / max(known.count(), 1))
+    # Only the drawn labels, about sample_rows of them, go to the documents; texts stay where they are.
+    texts = docs.select(F.col(id).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    sample = texts.join(F.broadcast(known.where(draw < share)), "id")
+    chars = sample.agg(F.sum(F.length("text"))).first()[0] or 0
+    sample = sample.where(draw < share * min(1.0, sample_chars / max(chars, 1)))
+    # The steps of training follow one another, so one task takes the whole sample; the limit brings it
+    # there, and cuts it only where very many documents have one id.
+    packed = sample.select(draw.alias("draw"), _packed("text").alias("x"), "toxic").limit(2 * sample_rows)
+    model = packed.sortWithinPartitions("draw", "x", "toxic").mapInArrow(_trainer, "at long, weight double").collect()
     if not model:  # no rows, no task
         return train([], np.zeros(0))
     return np.array([r["at"] for r in model], np.int64), np.array([r["weight"] for r in model])
@@ -110,11 +117,11 @@ def scorer(model: tuple[np.ndarray, np.ndarray]) -> Column:
     return row_function(score, "double")
 
 
-def score(docs: DataFrame, labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> DataFrame:
-    """Add column ``p_toxic``, learnt from the texts and labels of ``labelled``.
+def score(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> DataFrame:
+    """Add column ``p_toxic``, learnt from the documents that ``labels`` (id, toxic) marks.
 
     Null and empty texts have no features and get the share that the bias
     stands for; a column ``p_toxic`` is replaced.  All rows and other columns
     stay; repeated rows get equal scores.
     """
-    return docs.withColumn("p_toxic", scorer(fit(labelled, text, toxic))(F.col(text)))
+    return docs.withColumn("p_toxic", scorer(fit(docs, labels, id, text, toxic))(F.col(text)))
