@@ -2,8 +2,8 @@
 
 Jobs take ``(spark, data_dir)`` and read ``content_posts``; the ``*_SQL``
 constants state the same result in plain SQL.  Per-author and per-thread
-sequences use the skew-tolerant operator in ``quayside.operators.sequence``
-because one author or thread may hold a large share of all posts.
+sequences go through ``quayside.operators.sequence`` day by day, because one
+author or thread may hold a large share of all posts.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.config import read_table
 from quayside.functions.text import epoch_seconds
-from quayside.operators.sequence import number_and_neighbours
+from quayside.operators.sequence import neighbours, number_rows
 from quayside.plans.loading import in_month_range
 
 
@@ -251,6 +251,7 @@ FROM w GROUP BY 1, 2, 3
 
 # --- sequences and order -----------------------------------------------------
 
+
 def _time_order() -> list[F.Column]:
     """Post time, then id, then crawl month with null first: a total order up to exact repeats."""
     return [F.col("post_time").asc(), F.col("content_info_id").asc(), F.col("ym").asc_nulls_first()]
@@ -259,8 +260,7 @@ def _time_order() -> list[F.Column]:
 def row_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's posts numbered from 1 in time order."""
     posts = _posts(spark, data_dir).select("poster_id", "content_info_id", "ym", "post_time")
-    numbered = number_and_neighbours(posts, ["poster_id"], _time_order(), row_number="rn")
-    return numbered.select("poster_id", "content_info_id", "ym", "rn")
+    return number_rows(posts, ["poster_id"], _time_order(), F.to_date("post_time")).drop("post_time")
 
 
 ROW_NUMBER_SQL = """
@@ -270,14 +270,17 @@ FROM content_posts
 """
 
 
-def lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each post, the author of the post just before it in its thread."""
+def lag(spark: SparkSession, data_dir: str, offset: int = 1, default: int | None = None) -> DataFrame:
+    """For each post, the author of the post ``offset`` places before it in its thread.
+
+    ``default`` stands where the thread has no such post.
+    """
     posts = _posts(spark, data_dir).select("topic_info_id", "content_info_id", "ym", "post_time", "poster_id")
     # Rows tied on time, id and month are ordered by author too, so the answer
     # does not depend on the order in which ties happen to arrive.
     order = [*_time_order(), F.col("poster_id").asc_nulls_first()]
-    out = number_and_neighbours(posts, ["topic_info_id"], order, row_number=None, lag={"poster_id": "prev_poster_id"})
-    return out.select("topic_info_id", "content_info_id", "ym", "prev_poster_id")
+    day = F.to_date("post_time")
+    return neighbours(posts, ["topic_info_id"], order, day, "poster_id", "prev_poster_id", offset, default).drop("post_time", "poster_id")
 
 
 LAG_SQL = """
@@ -288,11 +291,11 @@ FROM content_posts
 """
 
 
-def lead(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each post, the time of the same author's next post."""
+def lead(spark: SparkSession, data_dir: str, offset: int = 1) -> DataFrame:
+    """For each post, the time of the same author's next post, or of one further on."""
     posts = _posts(spark, data_dir).select("poster_id", "content_info_id", "ym", "post_time")
-    out = number_and_neighbours(posts, ["poster_id"], _time_order(), row_number=None, lead={"post_time": "next_post_time"})
-    return out.select("poster_id", "content_info_id", "ym", "next_post_time")
+    day = F.to_date("post_time")
+    return neighbours(posts, ["poster_id"], _time_order(), day, "post_time", "next_post_time", -offset).drop("post_time")
 
 
 LEAD_SQL = """

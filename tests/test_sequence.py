@@ -1,58 +1,74 @@
-"""Row numbers and neighbours on a skewed table agree with Spark's window functions."""
+"""Row numbers and neighbours of a skewed table agree with plain window functions."""
 
+import contextlib
+import io
 import random
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quayside.operators.sequence import number_and_neighbours
+from quayside.operators.sequence import neighbours, number_rows
+from quayside.plans import post_columns
+from tests.compare import assert_same
+
+ORDER = ["t", "id"]
+
+
+def fives():
+    return F.floor(F.col("t") / 5)
 
 
 @pytest.fixture(scope="module")
 def skewed(spark):
+    """Made-up rows: one key holds a third of them, others have one or two, some are null; some rows repeat."""
     rnd = random.Random(7)
     rows = []
     for i in range(3000):
         r = rnd.random()
-        # One key holds about a third of the rows; some keys are null.
-        key = "hot" if r < 0.35 else (None if r < 0.40 else f"k{rnd.randrange(200)}")
+        key = "hot" if r < 0.35 else (None if r < 0.40 else f"k{rnd.randrange(600)}")
         rows.append((key, rnd.randrange(50), i, rnd.choice([None, rnd.randrange(1000)])))
-    # Exact repeats of a few rows.
-    rows += rows[:20]
-    return spark.createDataFrame(rows, "key string, t int, id int, v int")
-
-
-@pytest.mark.parametrize("partitions", [None, 1, 3, 8, 31])
-def test_matches_window_functions(spark, skewed, partitions):
-    order = [F.col("t").asc(), F.col("id").asc()]
-    got = number_and_neighbours(
-        skewed, ["key"], order, row_number="rn", lag={"v": "prev_v"}, lead={"t": "next_t", "v": "next_v"},
-        num_partitions=partitions,
-    )
-    w = Window.partitionBy("key").orderBy(*order)
-    want = skewed.select(
-        "*",
-        F.row_number().over(w).alias("rn"),
-        F.lag("v").over(w).alias("prev_v"),
-        F.lead("t").over(w).alias("next_t"),
-        F.lead("v").over(w).alias("next_v"),
-    )
-    cols = ["key", "t", "id", "v", "rn", "prev_v", "next_t", "next_v"]
-    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
-    assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
-
-
-def test_hot_key_spreads_over_partitions(spark, skewed):
-    order = [F.col("t").asc(), F.col("id").asc()]
-    got = number_and_neighbours(skewed, ["key"], order, num_partitions=8)
-    hot = got.where(F.col("key") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
-    assert hot > 1
-    n_hot = skewed.where(F.col("key") == "hot").count()
-    assert got.where(F.col("key") == "hot").agg(F.max("rn")).first()[0] == n_hot
-
-
-def test_empty_input(spark):
-    empty = spark.createDataFrame([], "key string, t int, v int")
-    got = number_and_neighbours(empty, ["key"], [F.col("t")], lag={"v": "p"}, lead={"v": "n"})
-    assert got.count() == 0
+    return spark.createDataFrame(rows + rows[:20] * 3, "key string, t int, id int, v int")
+
+
+def same(got, want):
+    assert got.exceptAll(want).count() == 0 == want.exceptAll(got).count()
+
+
+def test_row_numbers(skewed):
+    plain = F.row_number().over(Window.partitionBy("key").orderBy(*ORDER))
+    same(number_rows(skewed, ["key"], ORDER, fives()), skewed.withColumn("rn", plain))
+
+
+@pytest.mark.parametrize("offset", [1, 2, 7, 5000, 0, -1, -3])
+@pytest.mark.parametrize("default", [None, -5])
+def test_neighbours(skewed, offset, default):
+    order = [*ORDER, "v"]
+    plain = F.lag("v", offset, default).over(Window.partitionBy("key").orderBy(*order))
+    same(neighbours(skewed, ["key"], order, fives(), "v", "other", offset, default), skewed.withColumn("other", plain))
+
+
+def test_a_hot_key_spans_tasks_without_python(spark, skewed):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for df in (number_rows(skewed, ["key"], ORDER, fives()), neighbours(skewed, ["key"], ORDER, fives(), "v", "other")):
+            tasks = df.where("key = 'hot'").select(F.spark_partition_id()).distinct().count()
+            assert tasks > 1
+            plan = io.StringIO()
+            with contextlib.redirect_stdout(plan):
+                df.explain()
+            assert "Python" not in plan.getvalue() and "Arrow" not in plan.getvalue()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_empty_input(skewed):
+    empty = skewed.limit(0)
+    assert number_rows(empty, ["key"], ORDER, fives()).count() == 0
+    assert neighbours(empty, ["key"], ORDER, fives(), "v", "other").count() == 0
+
+
+def test_author_two_posts_back(spark, tables_dir, duck_tables):
+    sql = post_columns.LAG_SQL.replace("lag(poster_id)", "lag(poster_id, 2, -1)")
+    assert_same(post_columns.lag(spark, tables_dir, offset=2, default=-1), duck_tables, sql)
