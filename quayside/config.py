@@ -9,17 +9,18 @@ from contextlib import contextmanager
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-LEGACY_CHARSETS = "spark.sql.legacy.javaCharsets"
+# Java charsets beyond the few that Spark 4 accepts, and a mark instead of an error for bytes they cannot decode.
+LEGACY_CHARSETS = ("spark.sql.legacy.javaCharsets", "spark.sql.legacy.codingErrorAction")
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def allow_legacy_charsets(spark: SparkSession) -> None:
     """Let readers and writers use Java charsets such as GBK.
 
-    Spark 4 only accepts a short list of encodings unless this flag is set.
-    The flag has to stay set until the read has run, so it is left on.
+    The settings have to stay until the read has run, so they are left on.
     """
-    spark.conf.set(LEGACY_CHARSETS, "true")
+    for setting in LEGACY_CHARSETS:
+        spark.conf.set(setting, "true")
 
 
 @contextmanager

@@ -11,9 +11,11 @@ no file source lists them, even when they are named explicitly.  Such files
 are read line by line inside tasks and parsed with ``from_csv`` using exactly
 the options of the main scan, so both paths give the same rows.
 
-Columns are bound by the names in each file's header.  Tasks read the first
-line of every file, files with the same header are scanned together, and only
-the headers that differ from the usual one reach the caller's process.
+Columns are bound by the names in each file's header.  Spark's text source
+finds the files whose first line is not the usual header, and only those
+headers reach the caller's process.  Files with the same header are scanned
+together.  A header that does not name every column spoils only its own file:
+each of its lines is given as a corrupt record.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ import io
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import islice
 
 import pandas as pd
@@ -92,6 +95,11 @@ def _logical_path(physical: Column, root: str) -> Column:
     return _below_root(_strip_scheme(decoded), root)
 
 
+def _bare(path: str) -> str:
+    """An absolute path as file metadata gives it, without scheme and doubled slashes."""
+    return re.sub("/+", "/", re.sub(_URI_SCHEME, "", path))
+
+
 def _strip_root(root: str) -> str:
     return re.sub(_URI_SCHEME, "", root or "").rstrip("/")
 
@@ -128,34 +136,93 @@ def _path_table(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.createDataFrame([(p,) for p in paths], "path string").repartition(tasks)
 
 
+def _hidden_lines(spark: SparkSession, paths: list[str], encoding: str, start: int = 0, stop: int | None = None) -> DataFrame:
+    """Lines of files that no file source lists, read by tasks: ``path``, ``line``."""
+
+    def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path in batch["path"]:
+                data = islice(_text_lines(path, encoding), start, stop)
+                while some := list(islice(data, 10_000)):
+                    yield pd.DataFrame({"path": path, "line": some})
+
+    return _path_table(spark, paths).mapInPandas(lines, "path string, line string")
+
+
+def read_lines(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
+    """Lines of files as text: ``path`` without scheme, ``at`` and ``line``; blank lines are left out.
+
+    A file's first line has its smallest ``at``; ``at`` is null beyond the
+    first block of a large file.  The charset must write line ends as ASCII does.
+    """
+    allow_legacy_charsets(spark)
+    visible, hidden = [p for p in paths if not is_hidden_path(p)], [p for p in paths if is_hidden_path(p)]
+    parts = []
+    if visible:
+        with bounded_listing(spark):
+            text = spark.read.text(visible)
+        # Most lines start with a visible character, which is cheaper to test.
+        filled = text.where((F.col("value") >= "!") | F.col("value").rlike(r"[^\x00-\x20]"))
+        parts.append(filled.select(
+            _logical_path(F.col("_metadata.file_path"), "").alias("path"),
+            F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("at"),
+            F.decode(F.col("value").cast("binary"), encoding).alias("line"),
+        ))
+    if hidden:
+        lines = _hidden_lines(spark, hidden, encoding)
+        parts.append(lines.select(_strip_scheme(F.col("path")).alias("path"), F.monotonically_increasing_id().alias("at"), "line"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _unusual_headers(spark: SparkSession, paths: list[str], encoding: str, usual: str) -> dict[str, str]:
+    """The first line of each file where it is not ``usual``; files without lines are left out."""
+    given = {_bare(p): p for p in paths}
+    first = F.min("at")
+    named = F.min(F.when(F.col("line") == usual, F.col("at")))
+    per_file = read_lines(spark, paths, encoding).groupBy("path").agg(first.alias("first"), named.alias("named"))
+    unusual = [given[r.path] for r in per_file.where(~F.col("first").eqNullSafe(F.col("named"))).toLocalIterator()]
+    if not unusual:
+        return {}
+    headers = read_lines(spark, unusual, encoding).where("at is not null").groupBy("path").agg(F.min_by("line", "at").alias("header"))
+    return {given[r.path]: r.header for r in headers.toLocalIterator()}
+
+
 def _by_header(
     spark: SparkSession, paths: list[str], encoding: str, columns: tuple[str, ...]
-) -> dict[tuple[str, ...], list[str]]:
+) -> dict[tuple[str, ...] | None, list[str]]:
     """The files by the column names of their header, with ``columns`` spelt as the caller does.
 
-    A file without any line counts as one with the usual header.
+    A file without any line counts as one with the usual header.  Files whose
+    header lacks a column, or has a name twice, come under None.
     """
-    usual = [c.lower() for c in columns]
-
-    def headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [next(csv.reader([next(_text_lines(p, encoding), ",".join(columns))])) for p in batch["path"]]
-            other = [[n.lower() for n in names] != usual for names in found]
-            yield pd.DataFrame({"path": batch["path"], "names": found})[other]
-
-    spelling = dict(zip(usual, columns))
-    unusual = {}
-    for row in _path_table(spark, paths).mapInPandas(headers, "path string, names array<string>").toLocalIterator():
-        names = tuple(spelling.get(n.lower(), n) for n in row["names"])
-        if not set(columns) <= set(names) or len({n.lower() for n in names}) < len(names):
-            raise ValueError(f"the header of {row['path']} must name each of {list(columns)} once: {list(names)}")
-        unusual[row["path"]] = names
+    spelling = {c.lower(): c for c in columns}
+    headers = _unusual_headers(spark, paths, encoding, ",".join(columns))
     layouts = defaultdict(list)
     for path in paths:
-        layouts[unusual.get(path, columns)].append(path)
+        names = columns
+        if path in headers:
+            names = tuple(spelling.get(n.lower(), n) for n in next(csv.reader([headers[path]])))
+            if not set(columns) <= set(names) or len({n.lower() for n in names}) < len(names):
+                names = None
+        layouts[names].append(path)
     return layouts
 
 
+def _whole_lines(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
+    """The lines below the header of each file, unparsed: ``path``, ``line``."""
+    visible, hidden = [p for p in paths if not is_hidden_path(p)], [p for p in paths if is_hidden_path(p)]
+    parts = []
+    if visible:
+        # A separator that no line holds, and no quotes: one field is the whole line.
+        options = {"sep": "\u0001", "quote": "", "header": True, "encoding": encoding, "nullValue": NULL_MARKER}
+        with bounded_listing(spark):
+            lines = spark.read.schema("line string").options(**options).csv(visible)
+        parts.append(lines.select(_logical_path(F.col("_metadata.file_path"), "").alias("path"), "line"))
+    if hidden:
+        parts.append(_hidden_lines(spark, hidden, encoding, start=1).withColumn("path", _strip_scheme(F.col("path"))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_delivery_files(
     spark: SparkSession,
     paths: list[str],
@@ -174,14 +241,20 @@ def read_delivery_files(
     and header-only files give no rows; ``.gz`` files are decompressed.
 
     A header may name the columns in any order and have further ones, which
-    are left out; one that lacks a column is an error.  With ``header=False``
-    files start with data, and ``columns`` names their fields in order.
+    are left out.  Where it lacks a column, or has a name twice, all lines of
+    that file are corrupt records.  With ``header=False`` files start with data,
+    and ``columns`` names their fields in order.
     """
     columns = tuple(columns)
     allow_legacy_charsets(spark)
     layouts = _by_header(spark, paths, encoding, columns) if header and paths else {columns: paths}
     parts = []
     for names, files in layouts.items():
+        if names is None:
+            unread = [F.lit(None).cast("string").alias(c) for c in columns]
+            path = logical_path("path", root).alias("file_path")
+            parts.append(_whole_lines(spark, files, encoding).select(path, *unread, F.col("line").alias(corrupt_column)))
+            continue
         schema = _schema(names, corrupt_column)
         visible = [p for p in files if not is_hidden_path(p)]
         hidden = [p for p in files if is_hidden_path(p)]
@@ -212,6 +285,17 @@ def read_delivery_files(
     return _null_corrupt_fields(out, columns, corrupt_column)
 
 
+def listed_paths(listing: DataFrame, root: str) -> list[str]:
+    """The listed files' paths below ``root``, in order."""
+    paths = sorted({r.file_path for r in listing.select("file_path").distinct().toLocalIterator()})
+    return [(root or "").rstrip("/") + p for p in paths]
+
+
+def logical_path(path: str, root: str) -> Column:
+    """The path that a listing records, from a column with the file's path without scheme."""
+    return _below_root(F.col(path), root)
+
+
 def read_deliveries(
     spark: SparkSession,
     listing: DataFrame,
@@ -226,9 +310,7 @@ def read_deliveries(
     The listing's paths are collected to name the files, as any file scan
     does; no data rows pass through the driver.
     """
-    rootp = (root or "").rstrip("/")
-    paths = sorted({r.file_path for r in listing.select("file_path").distinct().toLocalIterator()})
-    return read_delivery_files(spark, [rootp + p for p in paths], rootp, encoding, columns, corrupt_column, header)
+    return read_delivery_files(spark, listed_paths(listing, root), root, encoding, columns, corrupt_column, header)
 
 
 def _read_hidden(
@@ -240,16 +322,9 @@ def _read_hidden(
     corrupt_column: str,
     header: bool,
 ) -> DataFrame:
-    def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path in batch["path"]:
-                data = islice(_text_lines(path, encoding), int(header), None)
-                while some := list(islice(data, 10_000)):
-                    yield pd.DataFrame({"path": path, "line": some})
-
     schema = _schema(names, corrupt_column)
     ddl = ", ".join(f"`{c}` string" for c in schema.names)
-    parsed = _path_table(spark, paths).mapInPandas(lines, "path string, line string").select(
+    parsed = _hidden_lines(spark, paths, encoding, start=int(header)).select(
         _below_root(_strip_scheme(F.col("path")), root).alias("file_path"),
         F.from_csv("line", ddl, _csv_options(corrupt_column)).alias("r"),
     )

@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from quayside.sources import deliveries
 from quayside.sources.deliveries import read_delivery_files
 
 HEADER = "supplier_name,part_name,group_no,sample_numble,measure_data,update_time\n"
@@ -107,11 +108,33 @@ def test_columns_are_bound_by_header_name(spark, scratch, prefix):
     }
 
 
-def test_header_without_a_needed_column_fails(spark, scratch):
+@pytest.mark.parametrize("prefix", ["", "_"])
+def test_a_bad_header_spoils_only_its_own_file(spark, scratch, prefix):
+    land = os.path.join(scratch, f"land{prefix}")
+    line = 'KLM,"转,向节",1,1,2.5,x'
+    paths = [
+        write(land, f"{prefix}good.csv", HEADER + line + "\n"),
+        write(land, f"{prefix}short.csv", "supplier_name,part_name\nKLM,转向节\n"),
+        write(land, f"{prefix}misspelt.csv", HEADER.replace("measure_data", "measuredata") + line + "\n\n" + line + "\n"),
+        write(land, f"{prefix}twice.csv", HEADER.strip() + ",part_name\n" + line + ",y\n"),
+    ]
+    got = rows_by_file(read_delivery_files(spark, paths, root=land))
+    none = (None,) * 6
+    assert got == {
+        f"/{prefix}good.csv": [("KLM", "转,向节", "1", "1", "2.5", "x", None)],
+        f"/{prefix}short.csv": [(*none, "KLM,转向节")],
+        f"/{prefix}misspelt.csv": [(*none, line)] * 2,
+        f"/{prefix}twice.csv": [(*none, line + ",y")],
+    }
+
+
+def test_only_hidden_files_are_opened_outside_spark(spark, scratch, monkeypatch):
+    opened = []
+    monkeypatch.setattr(deliveries, "_hidden_lines", lambda *a, **k: opened.append(a) or pytest.fail("opened"))
     land = os.path.join(scratch, "land")
-    p = write(land, "short.csv", "supplier_name,part_name\nKLM,转向节\n")
-    with pytest.raises(ValueError, match="short.csv"):
-        read_delivery_files(spark, [p], root=land)
+    assert read_delivery_files(spark, [write(land, "a.csv", HEADER + "a,b,1,1,1,x\n")], root=land).count() == 1
+    with pytest.raises(pytest.fail.Exception):
+        read_delivery_files(spark, [write(land, "_a.csv", HEADER)], root=land)
 
 
 def test_files_without_header(spark, scratch):
