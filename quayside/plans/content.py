@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.config import read_table
+from quayside.operators.sequence import neighbours
 from quayside.plans.loading import partition_plan
 
 
@@ -144,3 +145,31 @@ SELECT site, ym, source_rows, target_rows,
        CASE WHEN source_rows > 0 AND target_rows > 0 THEN 'replace' WHEN source_rows > 0 THEN 'add' ELSE 'keep' END AS action
 FROM j
 """
+
+
+def posting_bursts(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Per author with at least ``n`` posts, the shortest time in which they wrote ``n`` in a row.
+
+    A post counts once, at its earliest time.  Of equally short runs the
+    earliest is given.
+    """
+    if n < 2:
+        raise ValueError("a run has at least two posts")
+    posts = (
+        _posts(spark, data_dir).where("poster_id is not null")
+        .groupBy("poster_id", "content_info_id").agg(F.min("post_time").alias("post_time"))
+    )
+    runs = neighbours(posts, ["poster_id"], ["post_time"], F.to_date("post_time"), "post_time", "start", n - 1)
+    span = F.when(F.col("start").isNotNull(), F.struct((F.col("post_time") - F.col("start")).alias("length"), "start", "post_time"))
+    shortest = runs.groupBy("poster_id").agg(F.count("*").alias("n_posts"), F.min(span).alias("run"))
+    return shortest.where(F.col("n_posts") >= n).select(
+        "poster_id", "n_posts", F.col("run.start").alias("burst_start"), F.col("run.post_time").alias("burst_end")
+    )
+
+
+POSTING_BURSTS_SQL = """
+WITH p AS (SELECT poster_id, content_info_id, min(post_time) AS t FROM content_posts WHERE poster_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT poster_id, t, lag(t, 4) OVER (PARTITION BY poster_id ORDER BY t) AS s FROM p)
+SELECT poster_id, count(*) AS n_posts, arg_min(s, (t - s, s)) FILTER (WHERE s IS NOT NULL) AS burst_start, arg_min(t, (t - s, s)) FILTER (WHERE s IS NOT NULL) AS burst_end
+FROM r GROUP BY 1 HAVING count(*) >= 5
+"""

@@ -83,7 +83,7 @@ def check_filename_date(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_NAME_DATE_SQL = (
+NAME_DATE_SQL = (
     "CASE WHEN regexp_extract(file_name, '-([0-9]{8})\\.', 1) <> '' "
     "THEN try_strptime(regexp_extract(file_name, '-([0-9]{8})\\.', 1), '%Y%m%d')::DATE END"
 )
@@ -94,7 +94,7 @@ _WALL_CLOCK_SQL = (
 _DECIMAL_SQL = "coalesce(regexp_full_match({c}, '-?[0-9]{{1,14}}(\\.[0-9]{{1,4}})?'), false)"
 
 CHECK_FILENAME_DATE_SQL = f"""
-WITH f AS (SELECT file_path, modified_at, {_NAME_DATE_SQL} AS name_date FROM delivery_files),
+WITH f AS (SELECT file_path, modified_at, {NAME_DATE_SQL} AS name_date FROM delivery_files),
 v AS (SELECT m.file_path,
              count(*) FILTER (WHERE NOT coalesce(({_WALL_CLOCK_SQL})::DATE = f.name_date, false)) AS n
       FROM measure_rows m JOIN f USING (file_path) GROUP BY 1)
@@ -243,12 +243,12 @@ def supplier_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_SUPPLIER_CODE_SQL = "string_split(string_split(file_path, '/')[-1], '-')[1]"
-_VALUE_SQL = f"CASE WHEN {_DECIMAL_SQL.format(c='measure_data')} THEN measure_data::DECIMAL(18,4) END"
+SUPPLIER_CODE_SQL = "string_split(string_split(file_path, '/')[-1], '-')[1]"
+VALUE_SQL = f"CASE WHEN {_DECIMAL_SQL.format(c='measure_data')} THEN measure_data::DECIMAL(18,4) END"
 
 SUPPLIER_DAILY_STATS_SQL = f"""
-WITH l AS (SELECT {_SUPPLIER_CODE_SQL} AS supplier_code, ({_WALL_CLOCK_SQL})::DATE AS measure_date,
-                  {_VALUE_SQL} AS v FROM measure_rows)
+WITH l AS (SELECT {SUPPLIER_CODE_SQL} AS supplier_code, ({_WALL_CLOCK_SQL})::DATE AS measure_date,
+                  {VALUE_SQL} AS v FROM measure_rows)
 SELECT supplier_code, measure_date, count(*)::BIGINT AS n_lines, count(v)::BIGINT AS n_values,
        avg(v)::DOUBLE AS avg_value, max(v) AS max_value
 FROM l WHERE measure_date IS NOT NULL GROUP BY 1, 2
@@ -324,7 +324,7 @@ def late_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATE_UPLOADS_SQL = f"""
-WITH f AS (SELECT file_path, {_NAME_DATE_SQL} AS name_date, modified_at::DATE AS upload_date FROM delivery_files)
+WITH f AS (SELECT file_path, {NAME_DATE_SQL} AS name_date, modified_at::DATE AS upload_date FROM delivery_files)
 SELECT file_path, name_date, upload_date, (upload_date - name_date)::INTEGER AS days_late
 FROM f WHERE name_date IS NOT NULL AND name_date <> upload_date
 """
@@ -365,7 +365,7 @@ SELECT file_path, rule, passed, n_violations, bool_and(passed) OVER (PARTITION B
 SUPPLIER_MONTHLY_PASS_RATE_SQL = f"""
 WITH v AS (SELECT file_path, bool_and(passed) AS all_passed FROM ({VALIDATION_REPORT_SQL}) GROUP BY 1),
 f AS (SELECT d.file_path, string_split(d.file_name, '-')[1] AS prefix,
-             date_trunc('month', {_NAME_DATE_SQL.replace('file_name', 'd.file_name')})::DATE AS month, v.all_passed
+             date_trunc('month', {NAME_DATE_SQL.replace('file_name', 'd.file_name')})::DATE AS month, v.all_passed
       FROM delivery_files d LEFT JOIN v USING (file_path))
 SELECT prefix, month, count(*)::BIGINT AS n_files, count(*) FILTER (WHERE all_passed)::BIGINT AS n_passed,
        (count(*) FILTER (WHERE all_passed))::DOUBLE / count(*) AS pass_rate
@@ -510,7 +510,7 @@ def off_day_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OFF_DAY_LINES_SQL = f"""
 WITH l AS (SELECT string_split(string_split(file_path, '/')[-1], '-')[1] AS supplier_code,
-                  {_NAME_DATE_SQL.replace('file_name', "string_split(file_path, '/')[-1]")} AS name_date,
+                  {NAME_DATE_SQL.replace('file_name', "string_split(file_path, '/')[-1]")} AS name_date,
                   ({_WALL_CLOCK_SQL})::DATE AS day
            FROM measure_rows)
 SELECT supplier_code, name_date, count(*)::BIGINT AS n_lines,
