@@ -12,6 +12,7 @@ and stops (``availableNow`` trigger), which is how scheduled runs use them.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quayside.config import read_parquet
+from quayside.config import read_if_written, read_parquet
 from quayside.functions.text import (
     base_name,
     from_partition_text,
@@ -102,6 +103,24 @@ def hourly_measure_updates(lines: DataFrame) -> DataFrame:
     )
 
 
+WINDOW_SCHEMA = (
+    "supplier_code string, window_start timestamp_ntz, window_end timestamp_ntz, n_lines bigint, sum_value decimal(28,4)"
+)
+EPOCHS_PER_SPAN = 16  # micro-batches between two snapshots of all windows
+
+
+def _windows_after(spark: SparkSession, out_dir: str, span: int) -> DataFrame:
+    """All windows as of the end of a span: its snapshot with the span's changes applied."""
+    before = read_if_written(spark, f"{out_dir}/snapshots/span={span}", WINDOW_SCHEMA)
+    updates = read_parquet(spark, f"{out_dir}/changes/span={span}", f"{WINDOW_SCHEMA}, epoch bigint")
+    if before is not None:
+        updates = updates.unionByName(before.withColumn("epoch", F.lit(-1).cast("bigint")))
+    latest = updates.groupBy("supplier_code", "window_start").agg(
+        F.max_by(F.struct("window_end", "n_lines", "sum_value"), "epoch").alias("r")
+    )
+    return latest.select("supplier_code", "window_start", "r.*")
+
+
 def start_measure_windows(
     spark: SparkSession,
     incoming_dir: str,
@@ -112,16 +131,23 @@ def start_measure_windows(
 ) -> StreamingQuery:
     """Keep hourly window results up to date as line files land in ``incoming_dir``.
 
-    Every micro-batch writes the windows it changed to ``out_dir/epoch=<id>``,
-    replacing that folder if the batch is run again after a failure, so each
-    epoch's output is written exactly once.  ``read_measure_windows`` keeps
-    the latest version of each window.  ``state_partitions`` sets the number
-    of state partitions on the query's first start.
+    Every micro-batch writes the windows it changed to a folder of its own
+    under ``out_dir/changes``, replacing that folder if the batch is run again
+    after a failure, so each epoch's output is written exactly once.  Before
+    the first batch of each span of ``EPOCHS_PER_SPAN`` epochs, a snapshot of
+    all windows goes to ``out_dir/snapshots``; older changes are then no longer
+    read.  ``state_partitions`` sets the number of state partitions on the
+    query's first start.
     """
     lines = spark.readStream.schema(LINE_SCHEMA).parquet(incoming_dir)
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch_id}")
+        span = epoch_id // EPOCHS_PER_SPAN
+        changes = f"{out_dir}/changes/span={span}"
+        # Readers use a snapshot once changes follow it, so it is complete by then and never written again.
+        if span and read_if_written(batch.sparkSession, changes, WINDOW_SCHEMA) is None:
+            _windows_after(batch.sparkSession, out_dir, span - 1).write.mode("overwrite").parquet(f"{out_dir}/snapshots/span={span}")
+        batch.write.mode("overwrite").parquet(f"{changes}/epoch={epoch_id}")
 
     writer = (
         hourly_measure_updates(lines)
@@ -136,19 +162,16 @@ def start_measure_windows(
 
 
 def read_measure_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current hourly windows: for each supplier and hour, its latest update."""
-    updates = read_parquet(
-        spark,
-        out_dir,
-        "supplier_code string, window_start timestamp_ntz, window_end timestamp_ntz, n_lines bigint, "
-        "sum_value decimal(28,4), epoch bigint",
-    )
-    latest = updates.groupBy("supplier_code", "window_start").agg(
-        F.max_by(F.struct("window_end", "n_lines", "sum_value"), "epoch").alias("r")
-    )
-    return latest.select(
-        "supplier_code", "window_start", F.col("r.window_end").alias("window_end"), "r.n_lines", "r.sum_value"
-    )
+    """The current hourly windows: for each supplier and hour, its latest update.
+
+    Reads one snapshot and the changes after it, however long the query has run.
+    """
+    snapshots = read_if_written(spark, f"{out_dir}/snapshots", WINDOW_SCHEMA)
+    names = [] if snapshots is None else snapshots.inputFiles()
+    span = max((int(re.search(r"/span=(\d+)/", name)[1]) for name in names), default=0)
+    if span and read_if_written(spark, f"{out_dir}/changes/span={span}", WINDOW_SCHEMA) is None:
+        span -= 1  # the last snapshot is still being written
+    return _windows_after(spark, out_dir, span)
 
 
 # --- content ingestion -------------------------------------------------------

@@ -30,6 +30,23 @@ def test_hourly_windows_take_late_lines(spark, scratch):
     assert got == {12: (2, 4.0), 13: (1, None)}
 
 
+def test_old_window_changes_are_not_read_again(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "EPOCHS_PER_SPAN", 2)
+    inc, out, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "ckpt"))
+    for k in range(5):
+        line = (f"/b/{'ab'[k % 2]}-x-20191201.csv", "A", "p", "1", "1", str(k), "2019-12-01 12:00:00", None)
+        lines_df(spark, [line]).write.parquet(f"{inc}/c={k}")
+        jobs.run_until_caught_up(jobs.start_measure_windows(spark, inc, out, ckpt, state_partitions=2))
+        got = {r.supplier_code: (r.n_lines, int(r.sum_value)) for r in jobs.read_measure_windows(spark, out).collect()}
+        seen = {"a": range(0, k + 1, 2), "b": range(1, k + 1, 2)}
+        assert got == {code: (len(v), sum(v)) for code, v in seen.items() if v}
+    read = {name.split("/out/")[1].rsplit("/", 1)[0] for name in jobs.read_measure_windows(spark, out).inputFiles()}
+    assert read == {"snapshots/span=2", "changes/span=2/epoch=4"}
+    # A snapshot without changes after it may be incomplete.
+    spark.createDataFrame([], jobs.WINDOW_SCHEMA).write.parquet(f"{out}/snapshots/span=3")
+    assert jobs.read_measure_windows(spark, out).count() == 2
+
+
 def test_content_ingest_exactly_once(spark, scratch):
     inc, table, ckpt = (os.path.join(scratch, p) for p in ("in", "t", "ckpt"))
     t = dt.datetime(2018, 1, 1)

@@ -40,18 +40,16 @@ def test_approx_distinct_within_three_standard_deviations(spark, sf001, duck001)
         assert abs(got[site] - n) <= 0.15 * n
 
 
-def test_cached_table_reuses_one_copy(spark, sf001):
+def test_cached_table_counts_and_leaves_nothing_cached(spark, tables_dir, duck_tables):
     from quayside.plans import deliveries
 
-    df = deliveries.cached_table(spark, sf001)
-    assert df.count() == spark.read.parquet(f"{sf001}/delivery_files.parquet").count()
-    import contextlib
-    import io
-
-    plan = io.StringIO()
-    with contextlib.redirect_stdout(plan):
-        df.explain()
-    assert "InMemoryTableScan" in plan.getvalue()
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    got = deliveries.cached_table(spark, tables_dir)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+    assert_same(got.select("file_path", "n_lines", "format_violations"), duck_tables, f"""
+        SELECT file_path, n_lines, n_violations FROM ({deliveries.CHECK_FORMAT_SQL})""")
+    for column, sql in (("constant_violations", deliveries.CHECK_CONSTANT_SQL), ("group_size_violations", deliveries.CHECK_GROUP_SIZE_SQL)):
+        assert_same(got.select("file_path", column), duck_tables, f"SELECT file_path, n_violations FROM ({sql})")
 
 
 def test_time_jobs_do_not_depend_on_the_session_zone(spark, sf001, duck001):
