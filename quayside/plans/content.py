@@ -173,3 +173,35 @@ r AS (SELECT poster_id, t, lag(t, 4) OVER (PARTITION BY poster_id ORDER BY t) AS
 SELECT poster_id, count(*) AS n_posts, arg_min(s, (t - s, s)) FILTER (WHERE s IS NOT NULL) AS burst_start, arg_min(t, (t - s, s)) FILTER (WHERE s IS NOT NULL) AS burst_end
 FROM r GROUP BY 1 HAVING count(*) >= 5
 """
+
+
+def recrawl_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of positions that no crawled post of a thread holds, to decide what to crawl again.
+
+    Also given: when the post after each gap was written, and how many
+    positions the whole thread misses.
+    """
+    held = (
+        _posts(spark, data_dir).where("topic_info_id is not null and content_sequence >= 0")
+        .groupBy("topic_info_id", "content_sequence").agg(F.min("post_time").alias("next_post_time"))
+    )
+    # Threads of any length are handled a thousand positions at a time.
+    slices = F.floor(F.col("content_sequence") / 1000)
+    gaps = neighbours(held, ["topic_info_id"], ["content_sequence"], slices, "content_sequence", "before", 1, -1).where(
+        "content_sequence - before > 1"
+    )
+    missing = held.groupBy("topic_info_id").agg((F.max("content_sequence") + 1 - F.count("*")).cast("bigint").alias("thread_missing"))
+    return gaps.join(missing, "topic_info_id").select(
+        "topic_info_id", (F.col("before") + 1).alias("gap_start"), (F.col("content_sequence") - 1).alias("gap_end"),
+        "next_post_time", "thread_missing",
+    )
+
+
+RECRAWL_PLAN_SQL = """
+WITH h AS (SELECT topic_info_id, content_sequence AS s, min(post_time) AS next_post_time FROM content_posts
+           WHERE topic_info_id IS NOT NULL AND content_sequence >= 0 GROUP BY 1, 2),
+g AS (SELECT *, coalesce(lag(s) OVER (PARTITION BY topic_info_id ORDER BY s), -1) AS b FROM h)
+SELECT topic_info_id, b + 1 AS gap_start, s - 1 AS gap_end, next_post_time,
+       sum(s - b - 1) OVER (PARTITION BY topic_info_id)::BIGINT AS thread_missing
+FROM g WHERE s - b > 1
+"""

@@ -40,7 +40,7 @@ def _norm(v):
             return None
         return float(v)
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.12g}")
+        return v.normalize()
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
@@ -79,7 +79,24 @@ def same_rows(got: list[tuple], want: list[tuple]) -> list:
     return [(a, b) for a, b in zip(got, want) if not _close(a, b)]
 
 
+# How the types of the two engines correspond; DuckDB sums may be wider than Spark's.
+_KINDS = {
+    "string": "VARCHAR", "boolean": "BOOLEAN", "date": "DATE", "timestamp_ntz": "TIMESTAMP", "timestamp": "TIMESTAMP WITH TIME ZONE",
+    "double": "DOUBLE", "int": "INTEGER", "bigint": "BIGINT",
+}
+
+
+def _same_columns(df, con, sql: str) -> None:
+    """Both sides have the same column names and types."""
+    columns = con.execute(f"DESCRIBE {sql}").fetchall()
+    assert df.columns == [c[0] for c in columns]
+    for field, (name, kind, *_) in zip(df.schema, columns):
+        wanted = _KINDS.get(field.dataType.simpleString())
+        assert wanted is None or wanted == kind, f"{name}: {field.dataType.simpleString()}, expected {kind}"
+
+
 def assert_same(df, con, sql: str) -> None:
+    _same_columns(df, con, sql)
     got = rows_of_spark(df)
     want = rows_of_duck(con, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"

@@ -47,9 +47,9 @@ def test_cached_table_counts_and_leaves_nothing_cached(spark, tables_dir, duck_t
     got = deliveries.cached_table(spark, tables_dir)
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
     assert_same(got.select("file_path", "n_lines", "format_violations"), duck_tables, f"""
-        SELECT file_path, n_lines, n_violations FROM ({deliveries.CHECK_FORMAT_SQL})""")
+        SELECT file_path, n_lines, n_violations AS format_violations FROM ({deliveries.CHECK_FORMAT_SQL})""")
     for column, sql in (("constant_violations", deliveries.CHECK_CONSTANT_SQL), ("group_size_violations", deliveries.CHECK_GROUP_SIZE_SQL)):
-        assert_same(got.select("file_path", column), duck_tables, f"SELECT file_path, n_violations FROM ({sql})")
+        assert_same(got.select("file_path", column), duck_tables, f"SELECT file_path, n_violations AS {column} FROM ({sql})")
 
 
 def test_time_jobs_do_not_depend_on_the_session_zone(spark, sf001, duck001):
