@@ -99,10 +99,13 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "lines.n_lines", "lines.n_removed", F.sha2("lines.text", 256).alias("kept_sha256"))
 
 
-def private_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its text with personal data replaced, and how many values were."""
+def private_texts(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
+    """Per document, its text with personal data replaced, and how many values were.
+
+    Whoever knows ``key`` can compute the surrogates, so give a secret one for data that matters.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return surrogates.replace_personal_data(docs, key="corpus")
+    return surrogates.replace_personal_data(docs, key)
 
 
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

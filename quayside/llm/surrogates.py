@@ -5,7 +5,8 @@ are found by pattern.  Each value gets a surrogate computed from a secret key:
 the same everywhere in the corpus, with its letters, digits and signs in the
 same places, and for names of the same script and gender.  Different values
 never share a surrogate, and no surrogate is a value that occurs.  Names are
-drawn word by word, so that people keep their surname throughout.  Values that
+drawn word by word, so that people keep their surname throughout, also where the
+same text names them without a title.  Values that
 clash draw again until none do; made-up names and addresses grow with each
 attempt, so that there are always enough.  All steps are DataFrame operations.
 """
@@ -157,10 +158,28 @@ def choose_surrogates(values: DataFrame, key: str) -> DataFrame:
         renamed.select("value", whole.alias("surrogate")))
 
 
+def _renamed_words(new: str) -> Column:
+    """From a map of values to surrogates, the words of names that change: structs old and new, longest first."""
+    pairs = f"""flatten(transform(filter(map_entries({new}), e -> e.value is not null and e.key rlike '^{TITLES}[. ]' and not contains(e.key, '@')),
+        e -> transform(split(e.key, ' '), (word, i) -> struct(-length(word) as size, word as old, get(split(e.value, ' '), i) as new))))"""
+    return F.expr(f"array_sort(filter(array_distinct({pairs}), x -> x.old != x.new))")
+
+
+def _rename(part: Column, words: str) -> Column:
+    """A piece of text with each of the words replaced where it stands alone, also before a possessive."""
+    def step(text: Column, word: Column) -> Column:
+        alone = F.concat(F.lit(r"(?<![\p{L}'’-])"), word["old"], F.lit(r"(?!\p{L}|[-'’]\p{Lu})"))
+        return F.regexp_replace(text, alone, word["new"])
+
+    return F.aggregate(words, part, step)
+
+
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Put surrogates into the text column and their number into column ``n_replaced``.
 
-    Null texts stay null with 0 replaced, and repeated rows stay equal.  All
+    A name found with its title is also replaced where the text repeats one of
+    its words alone; such mentions are not counted.  Null texts stay null with 0
+    replaced, and repeated rows stay equal.  All
     other columns and rows stay; an existing ``n_replaced`` is replaced.  Only
     texts with personal data are shuffled.
     """
@@ -174,12 +193,19 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     no_card = F.expr(f"kind = 'card' and value rlike '[ -]' and {_checksum('value')} != 0")
     chosen = choose_surrogates(values.where(~no_card), key)
     by_text = found.join(chosen, "value", "left").groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("new"))
+    by_text = by_text.withColumn("words", _renamed_words("new"))
     # What stands between the values, each part followed by the next surrogate.
+    # The caller's columns stay in one struct, so that their names cannot clash.
+    row = F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row")
     changed = (
-        docs.where(has).select(*columns, F.xxhash64(text).alias("_text")).join(by_text, "_text")
-        .withColumn("old", F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
-        .withColumn(text, F.array_join(F.transform(
-            F.split(text, ANY, -1), lambda part, i: F.concat(part, F.coalesce(F.element_at("new", F.get("old", i)), F.get("old", i), F.lit("")))), ""))
-        .select(*columns, F.size(F.filter("old", lambda x: F.element_at("new", x).isNotNull())).cast("long").alias("n_replaced"))
+        docs.where(has).select(row, F.xxhash64(text).alias("_text"), F.col(text).alias("text")).join(by_text, "_text")
+        .withColumn("old", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+        .withColumn("text", F.array_join(F.transform(
+            F.split("text", ANY, -1),
+            lambda part, i: F.concat(_rename(part, "words"), F.coalesce(F.element_at("new", F.get("old", i)), F.get("old", i), F.lit("")))), ""))
+        .select(
+            *[F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in columns],
+            F.size(F.filter("old", lambda x: F.element_at("new", x).isNotNull())).cast("long").alias("n_replaced"),
+        )
     )
     return docs.where(~has).select(*columns, F.lit(0).cast("long").alias("n_replaced")).unionByName(changed)

@@ -125,6 +125,25 @@ def test_surrogates_keep_format_and_identity(spark):
     assert names and names[1] == names[2] != "Smith"
 
 
+def test_later_mentions_of_a_name(spark):
+    # Made-up people.
+    rows = [
+        (1, "Smith was late. Mr. John Smith called. Later Smith paid, John left in Smith's car and Smithson stayed. Mrs. Ana O'Brien knows O'Brien."),
+        (2, "John Smith is not found without a title."),
+    ]
+    clashing = ["new", "old", "_text", "words", "row", "value"]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").withColumns({c: F.lit(c) for c in clashing})
+    replaced = surrogates.replace_personal_data(docs, "k")
+    assert replaced.columns == [*docs.columns, "n_replaced"] and replaced.select(clashing).distinct().collect() == [tuple(clashing)]
+    first, second = replaced.orderBy("doc_id").collect()
+    found = re.fullmatch(
+        r"(\w+) was late\. Mr\. (\w+) (\w+) called\. Later (\w+) paid, (\w+) left in (\w+)'s car and Smithson stayed\. "
+        r"Mrs\. (\w+) (\w+) knows (\w+)\.", first.text)
+    assert found and found[1] == found[3] == found[4] == found[6] and found[2] == found[5] and found[8] == found[9]
+    assert not {"John", "Smith", "Ana", "O'Brien"} & set(found.groups()) and first.n_replaced == 2
+    assert second.text == rows[1][1]
+
+
 def test_clashing_surrogates_draw_again(spark):
     values = spark.range(3000).selectExpr("'ip' kind", "concat_ws('.', 1 + id div 250, 1 + id % 250, 7, 7) value")
     two_digits = spark.range(90).selectExpr("'phone' kind", "cast(10 + id as string) value")
