@@ -203,9 +203,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
         .withColumn("text", F.array_join(F.transform(
             F.split("text", ANY, -1),
             lambda part, i: F.concat(_rename(part, "words"), F.coalesce(F.element_at("new", F.get("old", i)), F.get("old", i), F.lit("")))), ""))
-        .select(
-            *[F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in columns],
-            F.size(F.filter("old", lambda x: F.element_at("new", x).isNotNull())).cast("long").alias("n_replaced"),
-        )
+        .select("row", "text", F.size(F.filter("old", lambda x: F.element_at("new", x).isNotNull())).cast("long").alias("n"))
+        .select(*[F.col("text" if c == text else f"row.`{c}`").alias(c) for c in columns], F.col("n").alias("n_replaced"))
     )
     return docs.where(~has).select(*columns, F.lit(0).cast("long").alias("n_replaced")).unionByName(changed)
