@@ -36,7 +36,7 @@ ENDING = 3  # bytes at the end of a word that decide its class
 VOCABULARY = 30
 DIMENSIONS = 24
 NOISE = 64  # words that each batch is told apart from
-BATCH = 1024
+BATCH = 4096
 RATE = 0.1
 PORTION = 1_000_000  # tokens worked on at a time
 KEY_BYTES = 5
@@ -199,20 +199,26 @@ def _descend(model: np.ndarray, squares: np.ndarray, slope: np.ndarray, at=slice
 
 
 def _tell_apart(own: np.ndarray, noise: np.ndarray, word: np.ndarray, context: np.ndarray, weight: np.ndarray, rng):
-    """Slopes of noise-contrastive estimation for the rows ``own`` (vector and bias) and for the contexts.
+    """Slopes of noise-contrastive estimation for the rows ``own`` (vector and bias), and what shapes the contexts.
 
-    ``word`` gives the true row of each context, ``noise`` the rows' frequencies.
+    ``word`` gives the true row of each context, in order, ``noise`` the rows' frequencies.
     """
-    drawn = rng.choice(len(noise), NOISE, p=noise)
-    shift = np.log(NOISE * noise).astype(np.float32)
-    vectors, bias = own[:, :-1], own[:, -1]
-    true = weight * (1 / (1 + np.exp(shift[word] - bias[word] - (context * vectors[word]).sum(1))) - 1)
-    false = weight[:, None] / (1 + np.exp(shift[drawn] - bias[drawn] - context @ vectors[drawn].T))
-    slope = np.zeros_like(own)
-    rows, sums = _add_up(word, np.hstack([true[:, None] * context, true[:, None]]))
-    slope[rows] = sums
-    np.add.at(slope, drawn, np.hstack([false.T @ context, false.sum(0)[:, None]]))
-    return slope, true[:, None] * vectors[word] + false @ vectors[drawn]
+    if len(noise) <= NOISE:  # each row stands for the draws to be expected of it
+        drawn, times = np.arange(len(noise)), NOISE * noise
+    else:
+        drawn, times = np.unique(rng.choice(len(noise), NOISE, p=noise), return_counts=True)
+    shift = np.log(NOISE * noise).astype(np.float32) - own[:, -1]
+    right, wrong = own[word, :-1], own[drawn, :-1]
+    true = weight * (1 / (1 + np.exp(shift[word] - np.einsum("ij,ij->i", context, right))) - 1)
+    false = np.exp(shift[drawn] - context @ wrong.T)
+    false += 1
+    np.divide(weight[:, None] * times.astype(np.float32), false, out=false)
+    slope, starts = np.zeros_like(own), run_starts(word)
+    slope[word[starts], :-1] = np.add.reduceat(true[:, None] * context, starts)
+    slope[word[starts], -1] = np.add.reduceat(true, starts)
+    slope[drawn, :-1] += false.T @ context
+    slope[drawn, -1] += false.sum(0)
+    return slope, (true, right, false, wrong)
 
 
 def _add_up(at: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -231,10 +237,10 @@ def train(model: np.ndarray, squares: np.ndarray, counts: Counts, cases: np.ndar
     classes = np.searchsorted(starts, word, "right") - 1
     mixed = rng.permutation(len(word))
     for i in range(0, len(word), BATCH):
-        at = mixed[i : i + BATCH]
+        at = np.sort(mixed[i : i + BATCH])
         context = model[last[at], :d] + model[before[at], d : 2 * d]
-        slope, back = _tell_apart(model[size:, 2 * d :], shares / shares.sum(), classes[at], context, weight[at], rng)
-        total = weight[at].sum()
+        slope, (true, right, false, wrong) = _tell_apart(model[size:, 2 * d :], shares / shares.sum(), classes[at], context, weight[at], rng)
+        back, total = true[:, None] * right + false @ wrong, weight[at].sum()
         _descend(model[size:, 2 * d :], squares[size:, 2 * d :], slope / total)
         for part, symbols in ((slice(d), last), (slice(d, 2 * d), before)):
             rows, sums = _add_up(symbols[at], back)
@@ -244,7 +250,7 @@ def train(model: np.ndarray, squares: np.ndarray, counts: Counts, cases: np.ndar
     for c in np.flatnonzero((np.diff(np.append(starts, size)) > 1) & (np.diff(bounds) > 0)):
         own, mixed = slice(starts[c], starts[c + 1]), bounds[c] + rng.permutation(bounds[c + 1] - bounds[c])
         for i in range(0, len(mixed), BATCH):
-            at = mixed[i : i + BATCH]
+            at = np.sort(mixed[i : i + BATCH])
             context = model[last[at], :d] + model[before[at], d : 2 * d]
             slope, _ = _tell_apart(model[own, 2 * d :], times[own] / times[own].sum(), word[at] - starts[c], context, weight[at], rng)
             _descend(model[own, 2 * d :], squares[own, 2 * d :], slope / weight[at].sum())
