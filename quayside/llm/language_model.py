@@ -37,6 +37,7 @@ VOCABULARY = 30
 DIMENSIONS = 24
 NOISE = 64  # words that each batch is told apart from
 BATCH = 4096
+STEPS = 32  # at least so many batches for each portion, so that few texts teach something too
 RATE = 0.1
 PORTION = 1_000_000  # tokens worked on at a time
 KEY_BYTES = 5
@@ -236,8 +237,9 @@ def train(model: np.ndarray, squares: np.ndarray, counts: Counts, cases: np.ndar
     word, last, before = cases
     classes = np.searchsorted(starts, word, "right") - 1
     mixed = rng.permutation(len(word))
-    for i in range(0, len(word), BATCH):
-        at = np.sort(mixed[i : i + BATCH])
+    batch = min(BATCH, len(word) // STEPS + 1)
+    for i in range(0, len(word), batch):
+        at = np.sort(mixed[i : i + batch])
         context = model[last[at], :d] + model[before[at], d : 2 * d]
         slope, (true, right, false, wrong) = _tell_apart(model[size:, 2 * d :], shares / shares.sum(), classes[at], context, weight[at], rng)
         back, total = true[:, None] * right + false @ wrong, weight[at].sum()
