@@ -9,6 +9,8 @@ character class make up a span.  Allow-listed strings are never reported.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 from math import log2
 
 from pyspark.sql import Column, DataFrame
@@ -99,12 +101,14 @@ def secrets_in(text: str | None, allowed: tuple[str, ...] = ALLOWED) -> list[tup
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     known = sorted((start, end) for _, start, end in found)
+    starts, reach = [start for start, _ in known], list(accumulate((end for _, end in known), max))
     for m in _CANDIDATE.finditer(text):
         parts = [(kind, at + first, part) for at, rest in _not_allowed(m[0], allowed) for kind, first, part in _classed(rest)]
         for kind, at, part in parts:
             for start, end in random_spans(part, THRESHOLDS[kind]):
                 start, end = start + m.start() + at, end + m.start() + at
-                if not any(a < end and start < b for a, b in known):
+                before = bisect_left(starts, end)
+                if not before or reach[before - 1] <= start:
                     found.append((kind, start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 

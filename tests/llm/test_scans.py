@@ -180,3 +180,12 @@ def test_common_formats_of_personal_data(spark):
         if value[0] in "+0346":
             assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", value)
     assert got[len(private):] == [(f"see {x}, then", 0) for x in public]
+
+
+def test_random_spans_beside_known_secrets():
+    """Made-up keys: one inside a known format is reported once, one beside it by its entropy."""
+    key = "q7Zk2Lm9Xw4Rt8Vb3Nc6"
+    found = secret_scan.secrets_in(f"token={key} {key}\n" * 3000)
+    line = len(f"token={key} {key}\n")
+    kinds = [("assign", 0, 6 + len(key)), ("entropy_mixed", 7 + len(key), line - 1)]
+    assert found == [(kind, i * line + a, i * line + b) for i in range(3000) for kind, a, b in kinds]
