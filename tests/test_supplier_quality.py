@@ -100,3 +100,8 @@ def test_changes_of_a_second_delivery(spark, scratch, save):
          + lines(paths[3], None, ["1"]) + [corrupt])
     got = sorted(tuple(r) for r in audits.delivery_revisions(spark, scratch).collect())
     assert got == [(paths[2], paths[0], 1, 0, 1, 2), (paths[3], paths[2], 1, 4, 0, 0)]
+
+
+def test_revisions_never_broadcast_the_lines(spark, sf001):
+    plan = audits.delivery_revisions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "BroadcastHashJoin" not in plan
