@@ -156,3 +156,23 @@ def test_missing_listed_file_fails(spark, scratch):
     present = write(land, "a.csv", HEADER)
     with pytest.raises(Exception):
         read_delivery_files(spark, [present, os.path.join(land, "gone.csv")], root=land).collect()
+
+
+@pytest.mark.parametrize("header", [True, False])
+def test_mounted_folder_reads_like_other_stores(spark, scratch, monkeypatch, header):
+    """Tasks open the files of a mounted folder themselves, in parts, and paths stay out of the caller's process."""
+    monkeypatch.setattr(deliveries, "PART_BYTES", 100)
+    line = 'KLM,"转,向节",1,,"",x\n'
+    swapped = "Part_Name,note,supplier_name,group_no,sample_numble,measure_data,update_time\n"
+    files = {
+        "/b/a b.csv": HEADER + line + "A,B,1,2,3,4,EXTRA\n \n\n" + "".join(f"乗,B,{i},2,3, 4\r\n" for i in range(60)),
+        "/b/_h+%.csv": " \n\n" + HEADER + line + "A,B", "/b/z.csv.gz": HEADER + line * 30, "/b/empty.csv": "", "/b/bare.csv": HEADER,
+        "/b/swapped.csv": swapped + "转向节,n,KLM,1,1,2.5,x\n" * 30 + line, "/b/short.csv": "part_name\nKLM\n", "/b/twice.csv": "a,a\n1,2\n",
+    }
+    for name, text in files.items():
+        write(scratch, name[1:], text, gz=name.endswith(".gz"))
+    listing = spark.createDataFrame([(name,) for name in files], "file_path string")
+    expected = read_delivery_files(spark, [scratch + name for name in files], scratch, header=header).collect()
+    monkeypatch.setattr(deliveries, "listed_paths", lambda *a: pytest.fail("collected"))
+    got = deliveries.read_deliveries(spark, listing, f"file:{scratch}", header=header).collect()
+    assert len(got) == (127 if header else 134) and sorted(map(repr, got)) == sorted(map(repr, expected))
