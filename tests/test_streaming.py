@@ -83,3 +83,14 @@ def test_delivery_verdict_emitted_once_when_complete(spark, scratch):
     done = [(a, True, False, 1, 1), (b, False, False, None, None), (c, True, True, 0, 0)]
     assert arrive(3, [(c, "1")], []) == done
     assert arrive(4, [], []) == done
+
+
+def test_equal_values_wait_as_one_with_their_count(spark, scratch):
+    lines_in, files_in, out, ckpt = (os.path.join(scratch, p) for p in ("l", "f", "o", "c"))
+    path = "/b/a-x-measuredate-20191201.csv"
+    lines_df(spark, [(path, "A", "p", "1", v, "1", "x", None) for v in ("1", "1", "1", None)]).write.parquet(f"{lines_in}/c=0")
+    spark.createDataFrame([], jobs.LISTING_SCHEMA).write.parquet(f"{files_in}/c=0")
+    expected = spark.createDataFrame([("1",)], "value string")
+    jobs.run_until_caught_up(jobs.start_delivery_checks(spark, lines_in, files_in, expected, out, ckpt))
+    waiting = spark.read.parquet(f"{out}/epoch=0").where("not complete").collect()
+    assert [(r.file_path, {(s.value, s.hit, s.n) for s in r.seen}) for r in waiting] == [(path, {("1", True, 3), (None, False, 1)})]
