@@ -117,6 +117,17 @@ def test_lines_unlike_the_earliest_meet_each_other(spark):
     assert got == {0: 0, 1: 0, 2: 1, 3: 1, 4: 1}
 
 
+@pytest.mark.parametrize("large", [line_dedup.LARGE_GROUP, 2])
+def test_lines_are_compared_with_all_earlier_ones(spark, monkeypatch, large):
+    monkeypatch.setattr(line_dedup, "LARGE_GROUP", large)
+    words = ["watermelon", "it", "xylophonists", "a", "colourfulness", "breakwater", "colorfulness", "melodramatic", "melodromatics"]
+    rows = [(i, f"the very old {x} garden gate") for i, x in enumerate(words)]
+    addresses = [c * 50 + d * 30 for c, d in ("ab", "cd", "ef", "gh", "eh", "xy")]  # made-up long words
+    rows += [(100 + i, f"one two three {x} five six seven eight nine ten") for i, x in enumerate(addresses)]
+    got = {r.doc_id for r in line_dedup.mark_lines(table(spark, rows)).where("lines.n_removed > 0").collect()}
+    assert got == {3, 6, 8, 104}
+
+
 def test_short_lines(spark):
     right = "Copyright {} Example Inc. All rights reserved."
     rows = [(1, right.format(2023) + "\nHome\n版权所有\n \nHe said yes to me"), (2, right.format(1998) + "\n版权所有\n \nHe said no to me\nHome")]
