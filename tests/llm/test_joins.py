@@ -128,6 +128,52 @@ def test_lines_are_compared_with_all_earlier_ones(spark, monkeypatch, large):
     assert got == {3, 6, 8, 104}
 
 
+def _distance(a, b):
+    """Levenshtein distance of two texts."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def _alike(line, other):
+    """True when ``line`` goes because ``other`` comes before it."""
+    if line == other:
+        return True
+    a, b = line.split(" "), other.split(" ")
+    if min(len(a), len(b)) < line_dedup.LEAST_VARIED:
+        return False
+    edits = line_dedup.MOST_EDITS if len(a) >= line_dedup.LONG_WORDS else min(line_dedup.MOST_EDITS, len(line) // 8)
+    for k in {len(a) // 2, (len(a) - 1) // 2} & {len(b) // 2, (len(b) - 1) // 2}:
+        for rest, rest_b in [(a[k:], b[k:])] * (a[:k] == b[:k]) + [(a[:-k], b[:-k])] * (a[-k:] == b[-k:]):
+            more, less = Counter(rest) - Counter(rest_b), Counter(rest_b) - Counter(rest)
+            if more.total() <= 1 and less.total() <= 1 and _distance(line, other) <= edits:
+                return True
+    return False
+
+
+@pytest.mark.parametrize("large", [line_dedup.LARGE_GROUP, 2])
+def test_lines_agree_with_brute_force(spark, monkeypatch, large):
+    monkeypatch.setattr(line_dedup, "LARGE_GROUP", large)
+    rng = np.random.default_rng(3)
+    stems = ["".join(rng.choice(list("abcdefgh"), n)) for n in (2, 3, 5, 9, 12, 14, 30, 45, 60)]
+    lines = []
+    for i in range(500):  # made-up lines of a few templates, with one word changed, added or left out
+        n = (3, 5, 6, 9)[i % 4]
+        words, word = [f"word{j}" for j in range(n)], list(stems[rng.integers(len(stems))])
+        for _ in range(rng.integers(0, 1 + len(word) // 2)):
+            word[rng.integers(len(word))] = "xyz"[rng.integers(3)]
+        at = rng.integers(n)
+        words[at : at + rng.integers(2)] = ["".join(word)] * (rng.random() < 0.9)
+        lines.append(" ".join(words))
+    want = {i for i, line in enumerate(lines) if any(_alike(line, other) for other in lines[:i])}
+    got = {r.doc_id for r in line_dedup.mark_lines(table(spark, list(enumerate(lines)))).where("lines.n_removed > 0").collect()}
+    assert 50 < len(want) < 450
+    assert got == want
+
+
 def test_short_lines(spark):
     right = "Copyright {} Example Inc. All rights reserved."
     rows = [(1, right.format(2023) + "\nHome\n版权所有\n \nHe said yes to me"), (2, right.format(1998) + "\n版权所有\n \nHe said no to me\nHome")]
