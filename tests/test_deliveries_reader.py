@@ -176,3 +176,20 @@ def test_mounted_folder_reads_like_other_stores(spark, scratch, monkeypatch, hea
     monkeypatch.setattr(deliveries, "listed_paths", lambda *a: pytest.fail("collected"))
     got = deliveries.read_deliveries(spark, listing, f"file:{scratch}", header=header).collect()
     assert len(got) == (127 if header else 134) and sorted(map(repr, got)) == sorted(map(repr, expected))
+
+
+def test_files_in_a_mounted_folder_reach_spark_without_pandas(spark, scratch):
+    land = os.path.join(scratch, "land")
+    write(land, "a.csv", HEADER + "KLM,转向节,1,2,3.5,t\nA,B\n")
+    write(land, "b.csv.gz", "\r\ngroup_no,more," + HEADER.replace("group_no,", "") + '7,x,KLM,"",,3.5,t\n', gz=True)
+    write(land, "empty.csv", "")
+    paths = ["/a.csv", "/b.csv.gz", "/empty.csv", "/a.csv"]
+    listing = spark.createDataFrame([(p,) for p in paths], "file_path string")
+    df = deliveries.read_deliveries(spark, listing, f"file:{land}")
+    assert rows_by_file(df) == {
+        "/a.csv": [("KLM", "转向节", "1", "2", "3.5", "t", None), (None,) * 6 + ("A,B",)],
+        "/b.csv.gz": [("KLM", "", "7", None, "3.5", "t", None)],
+    }
+    assert deliveries.read_deliveries(spark, listing.limit(0), f"file:{land}").count() == 0
+    # Importing pandas would cost each worker more than reading thousands of files.
+    assert "MapInPandas" not in df._jdf.queryExecution().toString()
